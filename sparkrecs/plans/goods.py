@@ -68,7 +68,7 @@ def read_lists(spark: SparkSession, lists_path: str, day: str) -> DataFrame:
 
 
 def _paths(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    return table_path(data_dir, "goods_snapshot"), work_path(spark, "goods", job)
+    return table_path(data_dir, "goods_snapshot"), work_path(spark, data_dir, "goods", job)
 
 
 # ---------------------------------------------------------------- features
@@ -214,7 +214,7 @@ def run_publish_csv(spark: SparkSession, csv_path: str, table: str) -> DataFrame
 
 def publish_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the newest neighbour lists as CSV, then publish that file as a table."""
-    out = work_path(spark, "goods", "csv")
+    out = work_path(spark, data_dir, "goods", "csv")
     lists = similar_goods(spark, data_dir)
     lists.select(F.col("id").cast("string"), "other_ids").write.mode("overwrite").csv(out)
     return run_publish_csv(spark, out, "recs.similar_goods_csv")

@@ -83,7 +83,7 @@ def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     from sparkrecs.sources.tables import table_path
 
     return run_item_cf(
-        spark, table_path(data_dir, "shop_events"), work_path(spark, "shop", "item_cf"),
+        spark, table_path(data_dir, "shop_events"), work_path(spark, data_dir, "shop", "item_cf"),
         "recs.goods_recommendations",
     )
 
@@ -107,13 +107,13 @@ def run_train_test_split(
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train preferences and held-out new pairs, split at the evaluation cut-off."""
-    out = work_path(spark, "shop", "split")
+    out = work_path(spark, data_dir, "shop", "split")
     run_train_test_split(spark, _events(spark, data_dir), out)
     return spark.read.parquet(f"{out}/split").select("user_id", "goods_id", "side", "pref")
 
 
 def _split(spark: SparkSession, data_dir: str):
-    return run_train_test_split(spark, _events(spark, data_dir), work_path(spark, "shop", "split"))
+    return run_train_test_split(spark, _events(spark, data_dir), work_path(spark, data_dir, "shop", "split"))
 
 
 def recall_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,13 +144,13 @@ def run_matrix_factorization(
 def matrix_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-10 unseen goods per train user from implicit ALS factors."""
     train, _ = _split(spark, data_dir)
-    return run_matrix_factorization(spark, train, work_path(spark, "shop", "als"))
+    return run_matrix_factorization(spark, train, work_path(spark, data_dir, "shop", "als"))
 
 
 def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """ALS precision, recall and F1 next to a popularity baseline's, on held-out pairs."""
     train, test = _split(spark, data_dir)
-    recs = run_matrix_factorization(spark, train, work_path(spark, "shop", "als"))
+    recs = run_matrix_factorization(spark, train, work_path(spark, data_dir, "shop", "als"))
     users = train.select("user_id").distinct()
     base = cf.popular_for_each(train, users)
     model_rows = ev.precision_recall_f1(ev.recall_sizes(recs, test))

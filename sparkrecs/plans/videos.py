@@ -67,7 +67,7 @@ def run_catalog_upsert(spark: SparkSession, versions_path: str, current_path: st
 def vid_catalog_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every catalog video, upserted into a current table."""
     return run_catalog_upsert(
-        spark, table_path(data_dir, "vid_catalog"), work_path(spark, "videos", "catalog")
+        spark, table_path(data_dir, "vid_catalog"), work_path(spark, data_dir, "videos", "catalog")
     )
 
 
@@ -91,7 +91,7 @@ def episode_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = materialize(cat.episode_reasons(
         _t(spark, data_dir, "vid_episodes"), _t(spark, data_dir, "vid_catalog")
     ))
-    out = work_path(spark, "videos", "episodes")
+    out = work_path(spark, data_dir, "videos", "episodes")
     bad = tagged.where(F.size("reasons") > 0)
     write_parquet(bad, f"{out}/quarantine", mode="overwrite")
     write_parquet(tagged.where(F.size("reasons") == 0).drop("reasons"), f"{out}/clean",
@@ -169,7 +169,7 @@ def run_video_recommendations(
 def video_recommendations_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the device-list job and return the published table."""
     return run_video_recommendations(
-        spark, data_dir, work_path(spark, "videos", "device_lists"), "recs.device_videos"
+        spark, data_dir, work_path(spark, data_dir, "videos", "device_lists"), "recs.device_videos"
     )
 
 
@@ -216,7 +216,7 @@ def pack_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's embeddings packed into arrays, written by day."""
     day = _embedding_days(spark, data_dir)[-1]
     return run_pack_embeddings(
-        spark, table_path(data_dir, "vid_embeddings"), work_path(spark, "videos", "packed"), day
+        spark, table_path(data_dir, "vid_embeddings"), work_path(spark, data_dir, "videos", "packed"), day
     )
 
 
@@ -232,7 +232,7 @@ def embedding_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "vid_embeddings"), _t(spark, data_dir, "vid_catalog")
     ))
     write_parquet(tagged.where(F.col("status") != "ok"),
-                  work_path(spark, "videos", "embedding_quarantine"), mode="overwrite")
+                  work_path(spark, data_dir, "videos", "embedding_quarantine"), mode="overwrite")
     return tagged.groupBy("day", "status").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -252,7 +252,7 @@ def similar_videos(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
         F.col("lid").alias("vid"), "rank", F.col("rid").alias("neighbour"),
         F.col("score").alias("similarity"),
     )
-    out = work_path(spark, "videos", "similar")
+    out = work_path(spark, data_dir, "videos", "similar")
     write_parquet(top, out, mode="overwrite")
     return spark.read.parquet(out)
 
@@ -320,14 +320,14 @@ def run_cluster_embeddings(
     return result, cost
 
 
-def _cluster_paths(spark: SparkSession) -> tuple[str, str]:
-    base = work_path(spark, "videos", "kmeans")
+def _cluster_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    base = work_path(spark, data_dir, "videos", "kmeans")
     return f"{base}/model", f"{base}/output"
 
 
 def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters (k = 8) of the latest video vectors with squared distances."""
-    model_path, out = _cluster_paths(spark)
+    model_path, out = _cluster_paths(spark, data_dir)
     assigned, _ = run_cluster_embeddings(
         spark, table_path(data_dir, "vid_embeddings"), model_path, out
     )
@@ -342,7 +342,7 @@ def _earlier_day_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the earlier embedding day's vectors to the saved model's centres."""
-    model_path, _ = _cluster_paths(spark)
+    model_path, _ = _cluster_paths(spark, data_dir)
     cluster_embeddings(spark, data_dir)
     model = emb.load_model(model_path)
     return emb.kmeans_assign(model, _earlier_day_vectors(spark, data_dir)).select(
@@ -352,7 +352,7 @@ def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and cost of the saved model on the earlier embedding day."""
-    model_path, _ = _cluster_paths(spark)
+    model_path, _ = _cluster_paths(spark, data_dir)
     cluster_embeddings(spark, data_dir)
     return emb.kmeans_cost(emb.load_model(model_path), _earlier_day_vectors(spark, data_dir))
 
@@ -395,7 +395,7 @@ def video_als_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -
     )
     train = materialize(train)
     model, users, items = mf.fit_als(train, "did", "vid")
-    mf.save_als(model, work_path(spark, "videos", "als", "model"))
+    mf.save_als(model, work_path(spark, data_dir, "videos", "als", "model"))
     current = _current(spark, data_dir)
     recs = mf.recommend_unseen(model, train, users, items, "did", "vid", n,
                                candidates=current.select("vid"))

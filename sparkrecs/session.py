@@ -9,6 +9,8 @@ must pass explicit paths.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,9 +29,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder for a job's outputs."""
-    return "/".join([checkpoint_root(spark), "sparkrecs", *parts])
+def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A path under the shared checkpoint folder for a job's outputs.
+
+    Outputs are kept apart per input folder, so jobs run over different
+    inputs in one session never read or overwrite each other's state.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return "/".join([checkpoint_root(spark), "sparkrecs", tag, *parts])
 
 
 def materialize(df: DataFrame) -> DataFrame:
