@@ -54,6 +54,19 @@ def feature_vector(cols: Sequence[str] = GOODS_FEATURES) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
+def lists_from_ranked(ranked: DataFrame, vectors: DataFrame, id_col: str = "id",
+                      vec_col: str = "v") -> DataFrame:
+    """``(id, other_ids)`` from ranked neighbour rows ``(lid, rank, rid, ...)``.
+
+    Every usable vector gets a row; one without neighbours gets an empty string.
+    """
+    lists = collect_id_list(ranked, "lid", "rid", order_by="rank")
+    ids = usable_vectors(vectors, id_col, vec_col).select(F.col(id_col).alias("lid"))
+    return ids.join(lists, "lid", "left").select(
+        F.col("lid").alias("id"), F.coalesce("other_ids", F.lit("")).alias("other_ids")
+    )
+
+
 def neighbour_lists(
     vectors: DataFrame, k: int = 3, include_self: bool = True, id_col: str = "id",
     vec_col: str = "v",
@@ -64,11 +77,14 @@ def neighbour_lists(
     A row whose only candidate would be itself gets an empty string.
     """
     ranked = top_k_similar(vectors, id_col, vec_col, k=k, include_self=include_self)
-    lists = collect_id_list(ranked, "lid", "rid", order_by="rank")
-    ids = usable_vectors(vectors, id_col, vec_col).select(F.col(id_col).alias("lid"))
-    return ids.join(lists, "lid", "left").select(
-        F.col("lid").alias("id"), F.coalesce("other_ids", F.lit("")).alias("other_ids")
-    )
+    return lists_from_ranked(ranked, vectors, id_col, vec_col)
+
+
+def goods_vectors(features: DataFrame, feature_cols: Sequence[str] = GOODS_FEATURES,
+                  limit: int | None = None) -> DataFrame:
+    """``(id, v)``: each goods's feature vector, optionally only the ``limit`` smallest ids."""
+    vectors = features.select(F.col("goods_id").alias("id"), feature_vector(feature_cols).alias("v"))
+    return first_n(vectors, "id", limit) if limit is not None else vectors
 
 
 def similar_goods(
@@ -83,10 +99,8 @@ def similar_goods(
     ``limit`` keeps only the goods with the smallest ids (as subjects and as
     candidates) before zero vectors are dropped.
     """
-    vectors = features.select(F.col("goods_id").alias("id"), feature_vector(feature_cols).alias("v"))
-    if limit is not None:
-        vectors = first_n(vectors, "id", limit)
-    return neighbour_lists(vectors, k=k, include_self=include_self)
+    return neighbour_lists(goods_vectors(features, feature_cols, limit), k=k,
+                           include_self=include_self)
 
 
 def standardize(features: DataFrame, cols: Sequence[str] = GOODS_FEATURES) -> DataFrame:
@@ -204,3 +218,114 @@ def snapshot_reasons(goods: DataFrame) -> DataFrame:
     )
     return flagged.withColumn("reasons", reasons).drop("_copy", "_latest")
 
+
+
+# ---------------------------------------------------------------- current table
+
+CURRENT_COLUMNS = [
+    "goods_id", "first_dt", "last_dt", "days_seen", "updated_at", "is_delete", "shop_price",
+    "sell_number",
+]
+
+
+def day_state(rows: DataFrame) -> DataFrame:
+    """One current-table row per goods from the snapshot rows of one or more days.
+
+    Each (goods, day) counts as one day seen; the state columns come from the
+    rows of the latest day with the latest ``updated_at`` (largest value per
+    column when several rows tie).
+    """
+    per_day = rows.where(F.col("goods_id").isNotNull()).select(
+        "goods_id",
+        F.col("dt").alias("first_dt"), F.col("dt").alias("last_dt"),
+        F.lit(1).cast("bigint").alias("days_seen"),
+        "updated_at", "is_delete", "shop_price", "sell_number",
+    )
+    # Collapse each (goods, day) to one row before merging, so a day counts once.
+    w = Window.partitionBy("goods_id", "last_dt")
+    one_per_day = (
+        per_day.withColumn("_k", F.max("updated_at").over(w))
+        .where(F.col("updated_at") == F.col("_k"))
+        .groupBy("goods_id", "last_dt")
+        .agg(
+            F.first("first_dt").alias("first_dt"), F.first("days_seen").alias("days_seen"),
+            F.max("updated_at").alias("updated_at"), F.max("is_delete").alias("is_delete"),
+            F.max("shop_price").alias("shop_price"), F.max("sell_number").alias("sell_number"),
+        )
+    )
+    return merge_current(one_per_day.select(*CURRENT_COLUMNS))
+
+
+def merge_current(states: DataFrame) -> DataFrame:
+    """Combine current-table rows of the same goods (an associative merge).
+
+    first and last day are the extremes, days add up, and the state comes
+    from the row(s) with the latest (last day, updated_at), ties taking the
+    largest value per column. The window and the aggregate share one
+    partitioning on goods_id.
+    """
+    w = Window.partitionBy("goods_id")
+    key = F.struct("last_dt", "updated_at")
+    marked = (
+        states.withColumn("_first", F.min("first_dt").over(w))
+        .withColumn("_days", F.sum("days_seen").over(w))
+        .withColumn("_k", F.max(key).over(w))
+        .where(key == F.col("_k"))
+    )
+    return marked.groupBy("goods_id").agg(
+        F.first("_first").alias("first_dt"),
+        F.max("last_dt").alias("last_dt"),
+        F.first("_days").alias("days_seen"),
+        F.max("updated_at").alias("updated_at"),
+        F.max("is_delete").alias("is_delete"),
+        F.max("shop_price").alias("shop_price"),
+        F.max("sell_number").alias("sell_number"),
+    ).select(*CURRENT_COLUMNS)
+
+
+# ---------------------------------------------------------------- incremental lists
+
+
+def incremental_neighbours(
+    old_vectors: DataFrame,
+    new_vectors: DataFrame,
+    old_neighbours: DataFrame,
+    k: int = 3,
+    include_self: bool = True,
+) -> DataFrame:
+    """New-day top-``k`` neighbour rows from the previous day's rows and the changes.
+
+    ``*_vectors`` are ``(id, v)``; ``old_neighbours`` are the previous run's
+    ``(lid, rank, rid, score, rank_key)`` rows. A goods is *dirty* when it is
+    new or its vector changed; *gone* when it disappeared or changed. Goods
+    whose old list holds a gone goods, and dirty goods, are rescored against
+    every new vector. Every other goods keeps its old candidates (their scores
+    are unchanged) and is scored only against the dirty goods. The result
+    equals a full recompute.
+    """
+    from sparkrecs.operators.similarity import block_scores, merge_top_k
+
+    old_u = usable_vectors(old_vectors, "id", "v")
+    new_u = usable_vectors(new_vectors, "id", "v")
+    joined = old_u.withColumnRenamed("v", "ov").join(new_u.withColumnRenamed("v", "nv"), "id",
+                                                     "full_outer")
+    unchanged = joined.where(F.col("ov").isNotNull() & F.col("nv").isNotNull()
+                             & (F.col("ov") == F.col("nv"))).select("id")
+    dirty = new_u.join(unchanged, "id", "left_anti")
+    gone = old_u.join(unchanged, "id", "left_anti").select(F.col("id").alias("rid"))
+    stale = old_neighbours.join(gone, "rid", "left_semi").select("lid").distinct()
+    rescore = new_u.join(stale.withColumnRenamed("lid", "id"), "id", "left_semi").unionByName(
+        dirty).distinct()
+    keep = new_u.join(rescore.select("id"), "id", "left_anti")
+
+    full = block_scores(
+        rescore, new_u, left_id="id", right_id="id", left_vec="v", right_vec="v", k=k,
+        exclude_self=not include_self,
+    )
+    fresh = block_scores(
+        keep, dirty, left_id="id", right_id="id", left_vec="v", right_vec="v", k=k,
+        exclude_self=not include_self,
+    )
+    carried = old_neighbours.join(keep.select(F.col("id").alias("lid")), "lid", "left_semi") \
+        .select("lid", "rid", "score", "rank_key")
+    return merge_top_k(full.unionByName(fresh).unionByName(carried), k)

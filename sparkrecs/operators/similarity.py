@@ -225,8 +225,8 @@ def _cogroup_score(lk, rk, keys, lid_type, rid_type, mode, metric, k, threshold,
 def merge_top_k(cands: DataFrame, k: int | str, extra_k: DataFrame | None = None) -> DataFrame:
     """Merge per-block candidates into the final ranked top ``k`` per left id.
 
-    Returns ``(lid, rank, rid, score)`` with rank from 1. One shuffle on
-    ``lid``; each group holds at most ``k`` candidates per block.
+    Returns ``(lid, rank, rid, score, rank_key)`` with rank from 1. One
+    shuffle on ``lid``; each group holds at most ``k`` candidates per block.
     """
     ranked = F.array_sort(
         F.collect_list(F.struct(F.negative("rank_key").alias("nk"), "rid", "score"))
@@ -242,6 +242,7 @@ def merge_top_k(cands: DataFrame, k: int | str, extra_k: DataFrame | None = None
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("c.rid").alias("rid"),
         F.col("c.score").alias("score"),
+        F.negative("c.nk").alias("rank_key"),
     )
 
 

@@ -127,13 +127,59 @@ def run_similar_goods(
     k: int = 3,
     include_self: bool = True,
 ) -> str:
-    """Write the day's neighbour lists as that day's partition; returns the day."""
+    """Write the day's neighbour lists as that day's partition; returns the day.
+
+    The scored neighbour rows behind the lists are written too (under
+    ``<lists_path>_scored``), so the next day can update them incrementally.
+    """
+    from sparkrecs.operators.similarity import top_k_similar
+
+    day = previous_day(run_date)
+    vectors = ops.goods_vectors(read_features(spark, features_path, day))
+    ranked = materialize(top_k_similar(vectors, "id", "v", k=k, include_self=include_self))
+    write_parquet(ranked.withColumn("dt", F.lit(day)), f"{lists_path}_scored", "dt",
+                  mode="overwrite")
+    lists = ops.lists_from_ranked(ranked, vectors)
+    write_parquet(lists.withColumn("dt", F.lit(day)), lists_path, "dt", mode="overwrite")
+    return day
+
+
+def run_similar_goods_incremental(
+    spark: SparkSession, features_path: str, lists_path: str, run_date=None, k: int = 3,
+) -> str:
+    """Update the previous day's neighbour lists to the day before ``run_date``.
+
+    Reads the previous day's scored neighbours and both days' features, and
+    rescores only goods touched by a change. Writes the new day's lists and
+    scored rows; the lists equal those of a full run.
+    """
     day = previous_day(run_date)
-    lists = ops.similar_goods(read_features(spark, features_path, day), k, include_self)
+    prev = shift_day(day, -1)
+    old_vectors = ops.goods_vectors(read_features(spark, features_path, prev))
+    new_vectors = materialize(ops.goods_vectors(read_features(spark, features_path, day)))
+    old_rows = spark.read.parquet(f"{lists_path}_scored").where(
+        F.col("dt").cast("string") == F.lit(prev)
+    ).select("lid", "rank", "rid", "score", "rank_key")
+    ranked = materialize(ops.incremental_neighbours(old_vectors, new_vectors, old_rows, k))
+    write_parquet(ranked.withColumn("dt", F.lit(day)), f"{lists_path}_scored", "dt",
+                  mode="overwrite")
+    lists = ops.lists_from_ranked(ranked, new_vectors)
     write_parquet(lists.withColumn("dt", F.lit(day)), lists_path, "dt", mode="overwrite")
     return day
 
 
+def similar_goods_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest day's lists, updated from the previous day's instead of recomputed."""
+    snapshot, out = _paths(spark, data_dir, "incremental")
+    run_date = newest_run_date(spark, snapshot)
+    feats, lists = f"{out}/features", f"{out}/lists"
+    run_goods_features(spark, snapshot, feats, shift_day(run_date, -1))
+    run_goods_features(spark, snapshot, feats, run_date)
+    run_similar_goods(spark, feats, lists, shift_day(run_date, -1))
+    day = run_similar_goods_incremental(spark, feats, lists, run_date)
+    return read_lists(spark, lists, day)
+
+
 def similar_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-3 cosine neighbours (itself included) of every goods of the newest day."""
     snapshot, out = _paths(spark, data_dir, "similar")
@@ -237,3 +283,103 @@ def goods_categorical_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     goods = load_table(spark, data_dir, "goods_snapshot")
     day = previous_day(newest_run_date(spark, table_path(data_dir, "goods_snapshot")))
     return ops.categorical_indexes(materialize(ops.day_rows(goods, day)))
+
+
+# ---------------------------------------------------------------- checks and merges
+
+
+def run_snapshot_validation(spark: SparkSession, snapshot_path: str, out_dir: str) -> DataFrame:
+    """Tag every snapshot row with its defects; write quarantine and clean rows.
+
+    Returns rows per (day, reason).
+    """
+    goods = read_parquet(spark, snapshot_path, GOODS_SNAPSHOT)
+    tagged = materialize(ops.snapshot_reasons(goods))
+    write_parquet(tagged.where(F.size("reasons") > 0), f"{out_dir}/quarantine", mode="overwrite")
+    write_parquet(tagged.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/clean",
+                  mode="overwrite")
+    return tagged.select("dt", F.explode("reasons").alias("reason")).groupBy("dt", "reason").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def goods_snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defect counts per snapshot day and reason, with quarantined rows written."""
+    snapshot, out = _paths(spark, data_dir, "validation")
+    return run_snapshot_validation(spark, snapshot, out)
+
+
+def _valid_days(spark: SparkSession, snapshot_path: str) -> list[str]:
+    rows = read_parquet(spark, snapshot_path, GOODS_SNAPSHOT).select("dt").distinct().collect()
+    return sorted(d for d in (r[0] for r in rows) if d is not None and is_iso_day(d))
+
+
+def _ledger(spark: SparkSession, path: str) -> list:
+    from sparkrecs.streaming.sources import read_table_or_none
+
+    done = read_table_or_none(spark, path)
+    return [] if done is None else done.collect()
+
+
+def _record(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
+
+
+def run_goods_current(spark: SparkSession, snapshot_path: str, table_dir: str) -> DataFrame:
+    """Upsert every not yet applied snapshot day, oldest first, into the current table.
+
+    Each day's merge is written as a new version; a ledger of applied days
+    makes a restart continue where it stopped and a rerun change nothing.
+    """
+    goods = read_parquet(spark, snapshot_path, GOODS_SNAPSHOT)
+    ledger = f"{table_dir}/_applied"
+    applied = _ledger(spark, ledger)
+    done = {r["day"] for r in applied}
+    version = max((r["version"] for r in applied), default=0)
+    for day in _valid_days(spark, snapshot_path):
+        if day in done:
+            continue
+        state = ops.day_state(goods.where(F.col("dt") == F.lit(day)))
+        if version:
+            current = spark.read.parquet(f"{table_dir}/v{version}")
+            state = ops.merge_current(current.unionByName(state))
+        write_parquet(state, f"{table_dir}/v{version + 1}", mode="overwrite")
+        version += 1
+        _record(spark, ledger, [(day, version)], "day string, version int")
+    return spark.read.parquet(f"{table_dir}/v{version}")
+
+
+def goods_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per goods with its latest state and first and last days seen."""
+    snapshot, out = _paths(spark, data_dir, "current")
+    return run_goods_current(spark, snapshot, out).select(
+        "goods_id", "first_dt", "last_dt", "days_seen", "is_delete", "shop_price", "sell_number"
+    )
+
+
+def run_goods_features_backfill(
+    spark: SparkSession, snapshot_path: str, features_path: str, days_per_job: int = 7
+) -> DataFrame:
+    """Build the feature partition of every valid snapshot day not yet built.
+
+    Days are processed in groups of ``days_per_job`` (one Spark job each,
+    days never mixed); a ledger records finished days after each group's
+    partitions are committed, so a restart skips them and a rerun writes
+    nothing twice.
+    """
+    goods = read_parquet(spark, snapshot_path, GOODS_SNAPSHOT)
+    ledger = f"{features_path}_done"
+    done = {r["day"] for r in _ledger(spark, ledger)}
+    pending = [d for d in _valid_days(spark, snapshot_path) if d not in done]
+    for i in range(0, len(pending), days_per_job):
+        days = pending[i:i + days_per_job]
+        rows = goods.where(F.col("dt").isin(days) & F.col("goods_id").isNotNull())
+        write_parquet(ops.snapshot_features(rows), features_path, "dt", mode="overwrite")
+        _record(spark, ledger, [(d,) for d in days], "day string")
+    return read_parquet(spark, features_path, FEATURE_SCHEMA)
+
+
+def goods_features_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows of every snapshot day, built resumably day by day."""
+    snapshot, out = _paths(spark, data_dir, "backfill")
+    return run_goods_features_backfill(spark, snapshot, out)

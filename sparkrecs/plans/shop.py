@@ -158,3 +158,10 @@ def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("methods") != "baseline_f1"
     )
     return model_rows.unionByName(base_rows)
+
+
+def approx_distinct_users_per_goods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per goods from HyperLogLog sketches."""
+    from sparkrecs.operators.sketches import approx_distinct
+
+    return approx_distinct(_events(spark, data_dir), "goods_id", "user_id")

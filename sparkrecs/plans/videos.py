@@ -401,3 +401,15 @@ def video_als_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -
                                candidates=current.select("vid"))
     return recs.select("did", "rank", F.col("vid").alias("video_id"),
                        F.col("score").cast("double").alias("rating"))
+
+
+def approx_watch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of watch time per video."""
+    from sparkrecs.operators.sketches import approx_quantiles
+
+    plays = (
+        _t(spark, data_dir, "vid_plays")
+        .where(F.col("vid").isNotNull() & (F.col("watch_seconds") >= 0))
+        .dropDuplicates(["play_id"])
+    )
+    return approx_quantiles(plays, "vid", "watch_seconds")
