@@ -7,9 +7,48 @@ import pytest
 from sparkrecs.plans import goods, reference_sql
 from tests.oracle import assert_same
 
-CASES = ["goods_features", "similar_goods", "snapshot_row_counts"]
+CASES = [
+    "goods_features", "similar_goods", "snapshot_row_counts", "similar_goods_no_self",
+    "similar_goods_first_1000", "similar_active_goods", "similar_goods_standardized",
+    "neighbour_columns", "similarity_join", "first_n_goods", "last_n_goods",
+    "goods_features_backfill", "goods_day_changes", "goods_snapshot_validation",
+    "goods_current", "goods_categorical_encoding",
+]
 
 
 @pytest.mark.parametrize("name", CASES)
 def test_matches_reference_sql(spark, sf001, name):
     assert_same(getattr(goods, name)(spark, sf001), reference_sql.load(name), sf001)
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_daily_job_publishes_the_day_lists(spark, sf001):
+    assert _rows(goods.goods_similarity_daily(spark, sf001)) == _rows(
+        goods.similar_goods(spark, sf001))
+
+
+def test_daily_job_rerun_gives_same_table(spark, sf001):
+    first = _rows(goods.goods_similarity_daily(spark, sf001))
+    assert _rows(goods.goods_similarity_daily(spark, sf001)) == first
+
+
+def test_incremental_lists_equal_full_run(spark, sf001):
+    assert _rows(goods.similar_goods_incremental(spark, sf001)) == _rows(
+        goods.similar_goods(spark, sf001))
+
+
+def test_published_csv_round_trips_the_lists(spark, sf001):
+    got = _rows(goods.publish_csv(spark, sf001))
+    want = sorted((str(i), s) for i, s in _rows(goods.similar_goods(spark, sf001)))
+    assert got == want
+
+
+def test_backfill_rerun_writes_nothing_twice(spark, sf001):
+    first = goods.goods_features_backfill(spark, sf001)
+    n = first.count()
+    again = goods.goods_features_backfill(spark, sf001)
+    assert again.count() == n
+    assert again.select("goods_id", "dt").distinct().count() == n
