@@ -94,17 +94,21 @@ def hourly_goods_activity(
     number of state groups against the size of each.
     """
     close = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}")
+    if events.isStreaming:
+        # The arrival clock advances with every row, including the late ones
+        # that are dropped below, so the last windows close too. Watermarks
+        # need a zoned timestamp, so arrival time is cast to one.
+        events = events.withColumn("_arrived", F.col("ingested_at").cast("timestamp")) \
+            .withWatermark("_arrived", disorder)
+    # On a stream the lateness test reads the watermark column itself: a
+    # filter that does not is pushed below the watermark, hiding late rows
+    # from the clock.
+    arrived = F.col("_arrived") if events.isStreaming else F.col("ingested_at")
+    limit = close.cast("timestamp") if events.isStreaming else close
     rows = (
         events.where(F.col("goods_id").isNotNull())
         .withColumn("window_start", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz"))
-        .where(F.col("ingested_at") <= close)
-        # Watermarks need a zoned timestamp; arrival time and each window's
-        # close time are put on that one clock.
-        .select(
-            "goods_id", "window_start", "event_id", "user_id",
-            F.col("ingested_at").cast("timestamp").alias("_arrived"),
-            F.unix_millis(close.cast("timestamp")).alias("close_ms"),
-        )
+        .where(arrived <= limit)
     )
     if not events.isStreaming:
         return rows.groupBy("goods_id", "window_start").agg(
@@ -112,7 +116,10 @@ def hourly_goods_activity(
             F.count_distinct("user_id").alias("users"),
         )
     return (
-        rows.withWatermark("_arrived", disorder)
+        rows.select(
+            "goods_id", "window_start", "event_id", "user_id", "_arrived",
+            F.unix_millis(close.cast("timestamp")).alias("close_ms"),
+        )
         .withColumn("_bucket", F.pmod(F.xxhash64("goods_id"), F.lit(buckets)))
         .groupBy("window_start", "_bucket")
         .applyInPandasWithState(
