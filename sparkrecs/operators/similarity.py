@@ -18,7 +18,6 @@ the order depend on floating-point summation order.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -188,16 +187,41 @@ def grouped_scores(
     metric: str = "cosine",
     exclude_self: bool = True,
     round_digits: int | None = RANK_DIGITS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """Top-k scoring of left rows against right rows sharing ``group_col``."""
+    """Top-k scoring of left rows against right rows sharing ``group_col``.
+
+    A large group is cut into blocks like :func:`block_scores` does for the
+    whole input, so no task scores more than ``block_rows`` by ``block_rows``
+    vectors; the block count of each group comes from a per-group count.
+    """
     lk = left.select(
         F.col(group_col).alias("g"), F.col(left_id).alias("lid"), F.col(left_vec).alias("lvec")
     )
     rk = right.select(
         F.col(group_col).alias("g"), F.col(right_id).alias("rid"), F.col(right_vec).alias("rvec")
     )
+    sizes = materialize(
+        lk.groupBy("g").agg(F.count(F.lit(1)).alias("nl")).join(
+            rk.groupBy("g").agg(F.count(F.lit(1)).alias("nr")), "g"
+        ).select(
+            "g",
+            F.greatest(F.lit(1), F.ceil(F.col("nl") / F.lit(block_rows))).cast("int").alias("bl"),
+            F.greatest(F.lit(1), F.ceil(F.col("nr") / F.lit(block_rows))).cast("int").alias("br"),
+        )
+    )
+    lk = lk.join(sizes, "g").select(
+        "g", "lid", "lvec",
+        F.pmod(F.xxhash64("lid"), F.col("bl")).cast("int").alias("bl_"),
+        F.explode(F.sequence(F.lit(0), F.col("br") - 1)).alias("br_"),
+    )
+    rk = rk.join(sizes, "g").select(
+        "g", "rid", "rvec",
+        F.explode(F.sequence(F.lit(0), F.col("bl") - 1)).alias("bl_"),
+        F.pmod(F.xxhash64("rid"), F.col("br")).cast("int").alias("br_"),
+    )
     return _cogroup_score(
-        lk, rk, ["g"], lk.schema["lid"].dataType, rk.schema["rid"].dataType,
+        lk, rk, ["g", "bl_", "br_"], lk.schema["lid"].dataType, rk.schema["rid"].dataType,
         "topk", metric, k, None, exclude_self, round_digits, False,
     )
 

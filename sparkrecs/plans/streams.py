@@ -20,15 +20,11 @@ from sparkrecs.streaming.state_tables import (
 )
 from sparkrecs.streaming.windows import hourly_goods_activity, top_goods_per_window
 
-# Redelivered copies arrive within this much arrival time of the original.
-COPY_DELAY = "3 days"
-
-
 def run_events_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                       available_now: bool = True):
     """Start (or resume) ingestion of the shop event feed."""
     tagged = ingest.tag_events(read_stream(spark, source_dir, "shop_events"), "event_id",
-                               ingest.event_checks(), COPY_DELAY)
+                               ingest.event_checks())
     return ingest.start_ingest(tagged, ingest.clean_events(tagged), out_dir, checkpoint_dir,
                                available_now)
 
@@ -47,7 +43,7 @@ def run_plays_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpo
                      available_now: bool = True):
     """Start (or resume) ingestion of the play log."""
     tagged = ingest.tag_events(read_stream(spark, source_dir, "vid_plays"), "play_id",
-                               ingest.play_checks(), COPY_DELAY)
+                               ingest.play_checks())
     return ingest.start_ingest(tagged, ingest.clean_plays(tagged), out_dir, checkpoint_dir,
                                available_now)
 
@@ -106,7 +102,7 @@ def stream_trending_goods(spark: SparkSession, data_dir: str, n: int = 10) -> Da
 def stream_item_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preferences kept current from the event stream by upserting changed pairs."""
     base = work_path(spark, data_dir, "streams", "preferences")
-    counts = preference_counts(read_stream(spark, data_dir, "shop_events"), COPY_DELAY)
+    counts = preference_counts(read_stream(spark, data_dir, "shop_events"))
     q = (
         counts.writeStream.foreachBatch(upsert_preferences(f"{base}/table"))
         .option("checkpointLocation", f"{base}/checkpoint")

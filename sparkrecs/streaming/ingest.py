@@ -1,11 +1,13 @@
 """Stream ingestion: validate, drop redeliveries, quarantine, append by day.
 
-Redelivered rows are exact copies of an earlier row, so they share the key
-and the arrival time (``ingested_at``). Deduplication keeps one row per key
-for as long as the watermark on ``ingested_at`` allows a copy to arrive; the
-state is evicted after that, so it stays bounded however long the stream
-runs. Valid and quarantined rows go to two file sinks, each exactly-once
-through its own checkpoint, so a restart neither loses nor repeats rows.
+Redelivered rows are exact copies of an earlier row, including its
+``ingested_at``, and may turn up at any later point of the feed, so no
+watermark can tell when a key is safe to forget. Deduplication therefore
+keeps every key seen in the stream's state store (hash partitioned over the
+state partitions; use the RocksDB provider for large key sets), which makes
+the result independent of arrival order. Valid and quarantined rows go to two
+file sinks, each exactly-once through its own checkpoint, so a restart
+neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -52,20 +54,9 @@ def play_checks(window: tuple[str, str] = EVENT_WINDOW) -> list[tuple[str, Colum
     ]
 
 
-def tag_events(stream: DataFrame, key: str, checks: list[tuple[str, Column]],
-               copy_delay: str) -> DataFrame:
-    """Drop redelivered copies of ``key`` and add ``reason`` (null when valid).
-
-    Watermarks need a zoned timestamp, so arrival time is cast to one for the
-    deduplication clock only.
-    """
-    return (
-        stream.withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_arrived", copy_delay)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_arrived")
-        .withColumn("reason", first_reason(checks))
-    )
+def tag_events(stream: DataFrame, key: str, checks: list[tuple[str, Column]]) -> DataFrame:
+    """Drop redelivered copies of ``key`` and add ``reason`` (null when valid)."""
+    return stream.dropDuplicates([key]).withColumn("reason", first_reason(checks))
 
 
 def clean_events(tagged: DataFrame) -> DataFrame:

@@ -16,17 +16,15 @@ from sparkrecs.streaming.sources import bucket, read_table_or_none, upsert_bucke
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def preference_counts(events: DataFrame, copy_delay: str = "3 days") -> DataFrame:
+def preference_counts(events: DataFrame) -> DataFrame:
     """Streaming distinct-event counts per (user, goods), in update mode.
 
-    Copies of an event are dropped (by ``event_id``) while the watermark on
-    arrival time allows them; the per-pair counts are absolute totals.
+    Copies of an event are dropped by ``event_id`` whenever they arrive (the
+    keys seen stay in state); the per-pair counts are absolute totals.
     """
     return (
         events.where(F.col("user_id").isNotNull() & F.col("goods_id").isNotNull())
-        .withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_arrived", copy_delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
+        .dropDuplicates(["event_id"])
         .groupBy("user_id", "goods_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -64,6 +64,10 @@ def _hourly_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
     parts = [pdf for pdf in batches]
     new = pd.concat(parts, ignore_index=True)
     close_ms = int(new["close_ms"].iloc[0])
+    if not state.exists and close_ms <= state.getCurrentWatermarkMs():
+        # The window was already emitted; a row arriving after that is late.
+        yield _EMPTY
+        return
     if state.exists:
         eg, ev, ug, uv, close_ms = state.get
         old_e = pd.DataFrame({"goods_id": eg, "event_id": ev})

@@ -24,3 +24,34 @@ def test_restart_from_checkpoint_changes_nothing(spark, sf001, name):
     job = getattr(streams, name)
     first = sorted(tuple(r) for r in job(spark, sf001).collect())
     assert sorted(tuple(r) for r in job(spark, sf001).collect()) == first
+
+
+@pytest.mark.parametrize("name,table,by_arrival", [
+    ("events_ingest", "shop_events", False), ("stream_item_preferences", "shop_events", False),
+    ("stream_play_sessions", "vid_plays", False), ("stream_goods_hourly", "shop_events", True),
+])
+def test_files_arriving_in_two_steps_give_the_one_step_result(
+    spark, sf001, scratch, name, table, by_arrival
+):
+    """Ingestion, preferences and sessions must not depend on arrival order at
+    all; hourly windows close on the arrival clock, so their two files are
+    split by arrival time."""
+    import os
+    import uuid
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(os.path.join(sf001, f"{table}.parquet"))
+    if by_arrival:
+        rows = rows.take(pc.sort_indices(rows, [("ingested_at", "ascending")]))
+    half = rows.num_rows // 2
+    folder = os.path.join(scratch, f"arrivals-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    job = getattr(streams, name)
+    pq.write_table(rows.slice(0, half), os.path.join(folder, f"{table}_1.parquet"))
+    job(spark, folder).count()
+    pq.write_table(rows.slice(half), os.path.join(folder, f"{table}_2.parquet"))
+    two_steps = sorted(tuple(r) for r in job(spark, folder).collect())
+    one_step = sorted(tuple(r) for r in job(spark, sf001).collect())
+    assert two_steps == one_step
