@@ -382,8 +382,7 @@ def video_item_similarity(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
                       "similar")
 
 
-def video_als_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Implicit ALS over play counts; 10 unplayed catalog videos per training device."""
+def _play_training(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = _t(spark, data_dir, "vid_plays").dropDuplicates(["play_id"])
     train = (
         plays.where(
@@ -393,16 +392,49 @@ def video_als_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -
         .groupBy("did", "vid")
         .agg(F.count(F.lit(1)).cast("double").alias("pref"))
     )
-    train = materialize(train)
+    return materialize(train)
+
+
+def run_video_als(spark: SparkSession, data_dir: str, model_path: str, n: int = 10
+                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fit implicit ALS on training play counts, save it, and list unplayed catalog videos.
+
+    Returns the recommendations, the training pairs and the current catalog.
+    """
+    train = _play_training(spark, data_dir)
     model, users, items = mf.fit_als(train, "did", "vid")
-    mf.save_als(model, work_path(spark, data_dir, "videos", "als", "model"))
+    mf.save_als(model, model_path)
     current = _current(spark, data_dir)
     recs = mf.recommend_unseen(model, train, users, items, "did", "vid", n,
                                candidates=current.select("vid"))
+    return recs, train, current
+
+
+def video_als_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Implicit ALS over play counts; 10 unplayed catalog videos per training device."""
+    recs, _, _ = run_video_als(spark, data_dir, work_path(spark, data_dir, "videos", "als", "model"),
+                               n)
     return recs.select("did", "rank", F.col("vid").alias("video_id"),
                        F.col("score").cast("double").alias("rating"))
 
 
+def video_als_evaluation(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Precision, recall and F1 of the play-history ALS lists on later plays,
+    next to giving each device the most played catalog videos it has not played."""
+    recs, train, current = run_video_als(
+        spark, data_dir, work_path(spark, data_dir, "videos", "als", "model"), n
+    )
+    held = _held_out(spark, data_dir)
+    devices = train.select("did").distinct()
+    base = cf.popular_for_each(train, devices, n, "did", "vid", candidates=current)
+    names = ("set_test_size", "set_predict_size", "intersect_size")
+    model_rows = ev.precision_recall_f1(ev.recall_sizes(recs, held, "did", "vid", names))
+    base_rows = ev.precision_recall_f1(
+        ev.recall_sizes(base, held, "did", "vid", names), prefix="baseline_"
+    ).where(F.col("methods") != "baseline_f1")
+    return model_rows.unionByName(base_rows)
+
+
 def approx_watch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of watch time per video."""
     from sparkrecs.operators.sketches import approx_quantiles

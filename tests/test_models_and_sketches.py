@@ -112,3 +112,8 @@ def test_watch_quantile_ranks(spark, sf001):
             exact_rank = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == got.loc[vid, col]]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= math.ceil(0.01 * n)
+
+
+def test_video_factorization_beats_most_of_popularity(spark, sf001):
+    m = {r["methods"]: r["metrics"] for r in videos.video_als_evaluation(spark, sf001).collect()}
+    assert m["precision"] >= 0.9 * m["baseline_precision"]
