@@ -141,6 +141,19 @@ def run_matrix_factorization(
     return spark.read.parquet(f"{out_dir}/recommendations")
 
 
+def run_factorization_job(
+    spark: SparkSession, events_path: str, out_dir: str, cutoff: str = EVALUATION_CUTOFF,
+    n: int = 10,
+) -> DataFrame:
+    """The scheduled factorization job: split the events at ``cutoff``, fit ALS
+    on the training preferences, save the model and write top-``n`` lists."""
+    from sparkrecs.sources.schemas import SHOP_EVENTS
+
+    events = read_parquet(spark, events_path, SHOP_EVENTS)
+    train, _ = run_train_test_split(spark, events, f"{out_dir}/split", cutoff)
+    return run_matrix_factorization(spark, train, out_dir, n)
+
+
 def matrix_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-10 unseen goods per train user from implicit ALS factors."""
     train, _ = _split(spark, data_dir)

@@ -246,15 +246,17 @@ def _latest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_videos(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Each video's ``k`` most cosine-similar other videos, written as neighbour rows."""
+    """Each video's ``k`` most cosine-similar other videos, written as the newest
+    embedding day's partition of neighbour rows (a rerun replaces only that day)."""
     vecs = _latest_vectors(spark, data_dir)
     top = top_k_similar(vecs, "vid", "embedding", k=k, include_self=False).select(
         F.col("lid").alias("vid"), "rank", F.col("rid").alias("neighbour"),
         F.col("score").alias("similarity"),
     )
+    day = _embedding_days(spark, data_dir)[-1]
     out = work_path(spark, data_dir, "videos", "similar")
-    write_parquet(top, out, mode="overwrite")
-    return spark.read.parquet(out)
+    write_parquet(top.withColumn("day", F.lit(day)), out, partition_by="day", mode="overwrite")
+    return spark.read.parquet(out).where(F.col("day").cast("string") == F.lit(day)).drop("day")
 
 
 def video_similarity_join(spark: SparkSession, data_dir: str, threshold: float = 0.9

@@ -67,14 +67,15 @@ def upsert_buckets(
     from sparkrecs.session import materialize
 
     spark = batch.sparkSession
-    touched = batch.select(bucket_col).distinct()
+    # At most one id per bucket: a bounded list that prunes the stored table.
+    touched = [r[0] for r in batch.select(bucket_col).distinct().collect()]
     current = read_table_or_none(spark, table_path)
     if rebuild is not None:
         merged = rebuild(batch, current)
     elif current is None:
         merged = batch
     else:
-        kept = current.join(touched, bucket_col, "left_semi").join(
+        kept = current.where(F.col(bucket_col).isin(touched)).join(
             batch.select(*keys), keys, "left_anti"
         )
         merged = kept.unionByName(batch)

@@ -78,12 +78,15 @@ def update_sessions(plays_path: str, sessions_path: str, buckets: int = 64):
         )
         stored = read_table_or_none(spark, plays_path)
         if stored is not None:
+            batch_buckets = [r[0] for r in plays.select("bucket").distinct().collect()]
+            stored = stored.where(F.col("bucket").isin(batch_buckets))
             plays = plays.join(stored.select("play_id", "bucket"), ["play_id", "bucket"],
                                "left_anti")
         plays = materialize(plays)
         plays.write.mode("append").partitionBy("bucket").parquet(plays_path)
-        touched = plays.select("bucket").distinct()
-        history = spark.read.parquet(plays_path).join(touched, "bucket", "left_semi")
+        # At most one id per bucket: a bounded list that prunes the stored plays.
+        touched = [r[0] for r in plays.select("bucket").distinct().collect()]
+        history = spark.read.parquet(plays_path).where(F.col("bucket").isin(touched))
         sessions = sessions_of(history).withColumn("bucket", bucket("did", buckets))
         upsert_buckets(sessions, sessions_path, ["did", "session_start"], "bucket",
                        rebuild=lambda new, current: new)
