@@ -36,16 +36,6 @@ _STATE_SCHEMA = T.StructType(
         T.StructField("close_ms", T.LongType()),
     ]
 )
-_EMPTY = pd.DataFrame(
-    {
-        "goods_id": pd.Series([], dtype="int64"),
-        "window_start": pd.Series([], dtype="datetime64[us]"),
-        "events": pd.Series([], dtype="int64"),
-        "users": pd.Series([], dtype="int64"),
-    }
-)
-
-
 def _hourly_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
     """State of one (hour, goods bucket): distinct (goods, event) and (goods, user) pairs."""
     window_start = key[0]
@@ -66,24 +56,22 @@ def _hourly_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
     close_ms = int(new["close_ms"].iloc[0])
     if not state.exists and close_ms <= state.getCurrentWatermarkMs():
         # The window was already emitted; a row arriving after that is late.
-        yield _EMPTY
         return
+    e = new[["goods_id", "event_id"]]
+    u = new[["goods_id", "user_id"]].dropna()
     if state.exists:
         eg, ev, ug, uv, close_ms = state.get
-        old_e = pd.DataFrame({"goods_id": eg, "event_id": ev})
-        old_u = pd.DataFrame({"goods_id": ug, "user_id": uv})
-    else:
-        old_e = pd.DataFrame({"goods_id": [], "event_id": []})
-        old_u = pd.DataFrame({"goods_id": [], "user_id": []})
-    e = pd.concat([old_e, new[["goods_id", "event_id"]]]).drop_duplicates()
-    u = pd.concat([old_u, new[["goods_id", "user_id"]].dropna()]).drop_duplicates()
+        e = pd.concat([pd.DataFrame({"goods_id": eg, "event_id": ev}), e])
+        u = pd.concat([pd.DataFrame({"goods_id": ug, "user_id": uv}), u])
+    e = e.drop_duplicates()
+    u = u.drop_duplicates()
     state.update((
         e["goods_id"].astype("int64").tolist(), e["event_id"].astype("int64").tolist(),
         u["goods_id"].astype("int64").tolist(), u["user_id"].astype("int64").tolist(),
         close_ms,
     ))
     state.setTimeoutTimestamp(close_ms)
-    yield _EMPTY
+    yield from ()
 
 
 def hourly_goods_activity(
