@@ -1,9 +1,11 @@
 """Exact and approximate vector similarity at scale.
 
 All-pairs scoring is quadratic, so it is never run as a row-level cross join.
-Instead both sides are hashed into blocks, every (left block, right block)
-pair meets in exactly one task of a ``cogroup().applyInPandas``, and the task
-scores its two small matrices with one NumPy matrix product. Each task keeps
+Instead rows are hashed into blocks and every pair of blocks meets in exactly
+one ``applyInPandas`` task that scores its two small matrices with one NumPy
+matrix product. Scoring an input against itself uses unordered block pairs
+(one product serves both directions); two inputs use ``cogroup`` over
+(left block, right block) pairs. Each task keeps
 only what the caller asked for (the best k per left row, pairs above a
 threshold, or every pair of a bounded input), so the shuffle after scoring
 carries at most ``k`` rows per left row per block. Nothing is collected to the
@@ -63,6 +65,44 @@ def _score(
         return dots / np.outer(ln, rn)
 
 
+def _pick(key: np.ndarray, rids: np.ndarray, mode: str, ks: np.ndarray | None,
+          threshold: float | None) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) positions to emit from one block's ranking keys."""
+    if mode == "all":
+        return np.nonzero(np.ones_like(key, dtype=bool))
+    if mode == "threshold":
+        return np.nonzero(key >= threshold)
+    kmax = int(ks.max())
+    if kmax < key.shape[1]:
+        kth = -np.partition(-key, kmax - 1, axis=1)[:, kmax - 1]
+        mask = key >= kth[:, None]
+    else:
+        mask = np.ones_like(key, dtype=bool)
+    mask &= np.isfinite(key)
+    rows, cols = np.nonzero(mask)
+    codes = _sort_codes(rids)
+    order = np.lexsort((codes[cols], -key[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(rows, rows, side="left")
+    keep = (np.arange(len(rows)) - starts) < ks[rows]
+    return rows[keep], cols[keep]
+
+
+def _emit(lids, rids, score, key, mode, ks, threshold) -> pd.DataFrame:
+    rows, cols = _pick(key, rids, mode, ks, threshold)
+    return pd.DataFrame(
+        {"lid": lids[rows], "rid": rids[cols], "score": score[rows, cols],
+         "rank_key": key[rows, cols]}
+    )
+
+
+def _keys(score, lids, rids, exclude_self, round_digits):
+    key = np.round(score, round_digits) if round_digits is not None else score.copy()
+    if exclude_self:
+        key[lids[:, None] == rids[None, :]] = -np.inf
+    return key
+
+
 def _kernel(
     mode: str,
     metric: str,
@@ -72,56 +112,79 @@ def _kernel(
     round_digits: int | None,
     has_extra: bool,
 ):
-    """Build the per-group scorer run inside ``applyInPandas``."""
+    """Build the per-group scorer of a (left block, right block) pair."""
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"lid": [], "rid": [], "score": [], "rank_key": []})
         if left.empty or right.empty:
-            return empty
+            return pd.DataFrame({"lid": [], "rid": [], "score": [], "rank_key": []})
         lids = left["lid"].to_numpy()
         rids = right["rid"].to_numpy()
         lvec = np.stack(left["lvec"].to_numpy()).astype(np.float64)
         rvec = np.stack(right["rvec"].to_numpy()).astype(np.float64)
         score = _score(lvec, rvec, metric)
-        key = np.round(score, round_digits) if round_digits is not None else score.copy()
-        if exclude_self:
-            key[lids[:, None] == rids[None, :]] = -np.inf
-
-        if mode == "all":
-            rows, cols = np.nonzero(np.ones_like(key, dtype=bool))
-        elif mode == "threshold":
-            rows, cols = np.nonzero(key >= threshold)
-        else:
-            ks = (left["extra"].to_numpy().astype(np.int64) + k) if has_extra else \
-                np.full(len(lids), k, dtype=np.int64)
-            kmax = int(ks.max())
-            if kmax < key.shape[1]:
-                kth = -np.partition(-key, kmax - 1, axis=1)[:, kmax - 1]
-                mask = key >= kth[:, None]
-            else:
-                mask = np.ones_like(key, dtype=bool)
-            mask &= np.isfinite(key)
-            rows, cols = np.nonzero(mask)
-            codes = _sort_codes(rids)
-            order = np.lexsort((codes[cols], -key[rows, cols], rows))
-            rows, cols = rows[order], cols[order]
-            starts = np.searchsorted(rows, rows, side="left")
-            pos = np.arange(len(rows)) - starts
-            keep = pos < ks[rows]
-            rows, cols = rows[keep], cols[keep]
-
-        return pd.DataFrame(
-            {
-                "lid": lids[rows],
-                "rid": rids[cols],
-                "score": score[rows, cols],
-                "rank_key": key[rows, cols],
-            }
-        )
+        key = _keys(score, lids, rids, exclude_self, round_digits)
+        ks = (left["extra"].to_numpy().astype(np.int64) + k) if has_extra else \
+            np.full(len(lids), k, dtype=np.int64)
+        return _emit(lids, rids, score, key, mode, ks, threshold)
+
+    return run
+
+
+def _symmetric_kernel(mode, metric, k, threshold, exclude_self, round_digits):
+    """Scorer of one unordered block pair {x, y} of a single input.
+
+    One matrix product serves both directions: rows of x against y and,
+    through the transpose, rows of y against x.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y = int(pdf["bx"].iloc[0]), int(pdf["by"].iloc[0])
+        a = pdf[pdf["blk"] == x]
+        b = a if x == y else pdf[pdf["blk"] == y]
+        ids_a, ids_b = a["id"].to_numpy(), b["id"].to_numpy()
+        va = np.stack(a["v"].to_numpy()).astype(np.float64)
+        vb = va if x == y else np.stack(b["v"].to_numpy()).astype(np.float64)
+        score = _score(va, vb, metric)
+        key = _keys(score, ids_a, ids_b, exclude_self, round_digits)
+        parts = [_emit(ids_a, ids_b, score, key, mode, np.full(len(ids_a), k), threshold)]
+        if x != y:
+            parts.append(_emit(ids_b, ids_a, score.T, key.T, mode, np.full(len(ids_b), k),
+                               threshold))
+        return pd.concat(parts, ignore_index=True)
 
     return run
 
 
+def _symmetric_scores(vecs: DataFrame, n: int, mode, metric, k, threshold, exclude_self,
+                      round_digits, block_rows) -> DataFrame:
+    """Score a single input against itself over unordered block pairs.
+
+    A row of block b joins the pairs {b, y} for every block y, so each row is
+    copied once per block (not once per block on each side) and each pair of
+    blocks is multiplied once.
+    """
+    blocks = _num_blocks(n, block_rows)
+    blk = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.lit(blocks - 1)),
+        lambda y: F.struct(F.least(F.col("blk"), y).alias("bx"),
+                           F.greatest(F.col("blk"), y).alias("by")),
+    )
+    keyed = vecs.withColumn("blk", blk).select(
+        "id", "v", "blk", F.explode(pairs).alias("p")
+    ).select("id", "v", "blk", "p.bx", "p.by")
+    schema = T.StructType(
+        [
+            T.StructField("lid", vecs.schema["id"].dataType),
+            T.StructField("rid", vecs.schema["id"].dataType),
+            T.StructField("score", T.DoubleType()),
+            T.StructField("rank_key", T.DoubleType()),
+        ]
+    )
+    fn = _symmetric_kernel(mode, metric, k, threshold, exclude_self, round_digits)
+    return keyed.groupBy("bx", "by").applyInPandas(fn, schema)
+
+
 def _prepare(df: DataFrame, id_col: str, vec_col: str, side: str, extra: str | None = None):
     cols = [F.col(id_col).alias(f"{side}id"), F.col(vec_col).alias(f"{side}vec")]
     if extra is not None:
@@ -155,6 +218,10 @@ def block_scores(
     every pair with ``rank_key >= threshold``; in ``all`` mode every pair.
     Inputs must hold usable vectors of one length (see :func:`usable_vectors`).
     """
+    if same_input and extra_k is None:
+        vecs = materialize(left.select(F.col(left_id).alias("id"), F.col(left_vec).alias("v")))
+        return _symmetric_scores(vecs, vecs.count(), mode, metric, k, threshold, exclude_self,
+                                 round_digits, block_rows)
     lp = materialize(_prepare(left, left_id, left_vec, "l", extra_k))
     rp = lp.select(F.col("lid").alias("rid"), F.col("lvec").alias("rvec")) if same_input \
         else materialize(_prepare(right, right_id, right_vec, "r"))

@@ -299,3 +299,43 @@ def test_nan_ranks_nowhere(spark):
     assert top.where("lid = 1 or rid = 1").count() == 0
     assert not any(math.isnan(r["score"]) for r in top.collect())
 
+
+
+def test_query_view_select_and_counts(spark):
+    df = spark.createDataFrame([(1, "a", 2.0), (2, "b", None), (2, "b", None)],
+                               "k int, s string, x double")
+    got = tables.query_view(df, "SELECT k, count(*) AS n FROM {input} GROUP BY k").collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1), (2, 2)]
+    out = cleaning.select_columns(df, keep=["k", "s", "x"], drop=["x"], rename={"s": "label"})
+    assert out.columns == ["k", "label"]
+    assert ranking.row_count(df).first()["rows"] == 3
+
+
+def test_previous_day_snapshot_keeps_one_day(spark):
+    df = spark.createDataFrame([(1, "2024-02-29"), (2, "2024-03-01"), (3, None)],
+                               "id int, dt string")
+    got = [r["id"] for r in cleaning.previous_day_snapshot(df, "2024-03-01").collect()]
+    assert got == [1]
+
+
+def test_id_lists_ordered_and_distinct(spark):
+    df = spark.createDataFrame([(1, 30, 2), (1, 10, 1), (1, 30, 3), (2, 5, 1)],
+                               "k int, v int, r int")
+    ranked = {r["k"]: r["other_ids"] for r in ranking.collect_id_list(df, "k", "v", "r").collect()}
+    assert ranked == {1: "10,30,30", 2: "5"}
+    plain = {r["k"]: r["other_ids"] for r in ranking.collect_id_list(df, "k", "v").collect()}
+    assert plain == {1: "10,30", 2: "5"}
+
+
+def test_first_and_last_n_order_nulls(spark):
+    df = spark.createDataFrame([(3,), (None,), (1,), (2,)], "k int")
+    assert [r["k"] for r in ranking.first_n(df, "k", 2).collect()] == [None, 1]
+    assert [r["k"] for r in ranking.last_n(df, "k", 2).collect()] == [3, 2]
+
+
+def test_norm_and_dot_product(spark):
+    df = spark.createDataFrame([([3.0, 4.0], [1.0, 2.0])], "a array<double>, b array<double>")
+    r = df.select(V.l2_norm("a").alias("n"), V.dot_product("a", "b").alias("d")).first()
+    assert (r["n"], r["d"]) == (5.0, 11.0)
+    short = spark.createDataFrame([([1.0, 2.0], [1.0])], "a array<double>, b array<double>")
+    assert short.select(V.dot_product("a", "b")).first()[0] is None
