@@ -25,18 +25,26 @@ def salted_join(
     left_split: Sequence[str],
     target: int = DEFAULT_TARGET,
     broadcast_limit: int = 100_000,
+    same_counts: bool = False,
 ) -> DataFrame:
-    """Inner join on ``key`` with hot keys split by a hash of ``left_split`` columns."""
-    from sparkrecs.session import materialize
+    """Inner join on ``key`` with hot keys split by a hash of ``left_split`` columns.
 
+    ``same_counts`` says both sides hold the same rows per key (a self-join),
+    so the per-key counts are taken once. With no hot key this is a plain join.
+    """
     nl = left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
-    nr = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
-    hot = materialize(
-        nl.join(nr, key)
-        .select(key, F.ceil(F.col("_nl") * F.col("_nr") / F.lit(target)).cast("int").alias("_s"))
-        .where(F.col("_s") > 1)
+    if same_counts:
+        work = nl.select(key, (F.col("_nl") * F.col("_nl")).alias("_w"))
+    else:
+        nr = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
+        work = nl.join(nr, key).select(key, (F.col("_nl") * F.col("_nr")).alias("_w"))
+    hot = work.where(F.col("_w") > F.lit(target)).select(
+        key, F.ceil(F.col("_w") / F.lit(target)).cast("int").alias("_s")
     )
-    if hot.count() <= broadcast_limit:
+    n_hot = hot.count()
+    if n_hot == 0:
+        return left.join(right, key)
+    if n_hot <= broadcast_limit:
         hot = F.broadcast(hot)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in left_split]), F.coalesce(F.col("_s"), F.lit(1)))
     lk = left.join(hot, key, "left").withColumn("_salt", salt.cast("int")).drop("_s")

@@ -339,3 +339,15 @@ def test_norm_and_dot_product(spark):
     assert (r["n"], r["d"]) == (5.0, 11.0)
     short = spark.createDataFrame([([1.0, 2.0], [1.0])], "a array<double>, b array<double>")
     assert short.select(V.dot_product("a", "b")).first()[0] is None
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from sparkrecs.operators.skew import salted_join
+
+    left = spark.range(0, 3000).select((F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 7))
+                                       .alias("k"), F.col("id").alias("a"))
+    right = spark.range(0, 500).select((F.col("id") % 5).alias("k"), F.col("id").alias("b"))
+    plain = sorted(tuple(r) for r in left.join(right, "k").collect())
+    split = sorted(tuple(r) for r in salted_join(left, right, "k", ["a"], target=10_000)
+                   .select("k", "a", "b").collect())
+    assert split == plain and len(plain) > 200_000
