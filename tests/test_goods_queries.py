@@ -12,7 +12,8 @@ CASES = [
     "similar_goods_first_1000", "similar_active_goods", "similar_goods_standardized",
     "neighbour_columns", "similarity_join", "first_n_goods", "last_n_goods",
     "goods_features_backfill", "goods_day_changes", "goods_snapshot_validation",
-    "goods_current", "goods_categorical_encoding",
+    "goods_current", "goods_categorical_encoding", "goods_similarity_daily",
+    "similar_goods_incremental", "publish_csv",
 ]
 
 

@@ -10,7 +10,7 @@ from tests.oracle import assert_same
 CASES = [
     "item_preferences", "item_associations", "item_similarity", "item_similarity_weighted",
     "recommend_items", "popular_goods", "train_test_split", "recall_sizes",
-    "recommendation_metrics",
+    "recommendation_metrics", "item_cf_recommendations",
 ]
 
 
