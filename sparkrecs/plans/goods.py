@@ -325,27 +325,32 @@ def _record(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> N
     spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
 
 
-def run_goods_current(spark: SparkSession, snapshot_path: str, table_dir: str) -> DataFrame:
+def run_goods_current(
+    spark: SparkSession, snapshot_path: str, table_dir: str, days_per_job: int = 7
+) -> DataFrame:
     """Upsert every not yet applied snapshot day, oldest first, into the current table.
 
-    Each day's merge is written as a new version; a ledger of applied days
-    makes a restart continue where it stopped and a rerun change nothing.
+    The merge is associative, so a backlog of pending days goes in groups of
+    ``days_per_job``: each group is collapsed per (goods, day), merged with
+    the current version and written as a new version. A ledger records every
+    applied day with its version, so a restart continues where it stopped and
+    a rerun changes nothing.
     """
     goods = read_parquet(spark, snapshot_path, GOODS_SNAPSHOT)
     ledger = f"{table_dir}/_applied"
     applied = _ledger(spark, ledger)
     done = {r["day"] for r in applied}
     version = max((r["version"] for r in applied), default=0)
-    for day in _valid_days(spark, snapshot_path):
-        if day in done:
-            continue
-        state = ops.day_state(goods.where(F.col("dt") == F.lit(day)))
+    pending = [d for d in _valid_days(spark, snapshot_path) if d not in done]
+    for i in range(0, len(pending), days_per_job):
+        days = pending[i:i + days_per_job]
+        state = ops.day_state(goods.where(F.col("dt").isin(days)))
         if version:
             current = spark.read.parquet(f"{table_dir}/v{version}")
             state = ops.merge_current(current.unionByName(state))
         write_parquet(state, f"{table_dir}/v{version + 1}", mode="overwrite")
         version += 1
-        _record(spark, ledger, [(day, version)], "day string, version int")
+        _record(spark, ledger, [(d, version) for d in days], "day string, version int")
     return spark.read.parquet(f"{table_dir}/v{version}")
 
 

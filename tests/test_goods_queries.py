@@ -53,3 +53,18 @@ def test_backfill_rerun_writes_nothing_twice(spark, sf001):
     again = goods.goods_features_backfill(spark, sf001)
     assert again.count() == n
     assert again.select("goods_id", "dt").distinct().count() == n
+
+
+def test_current_table_same_for_any_grouping_of_days(spark, sf001, scratch):
+    import os
+    import tempfile
+
+    from sparkrecs.sources.tables import table_path
+
+    snapshot = table_path(sf001, "goods_snapshot")
+    base = tempfile.mkdtemp(prefix="current-", dir=scratch)
+    one_by_one = _rows(goods.run_goods_current(spark, snapshot, os.path.join(base, "a"), 1))
+    grouped = _rows(goods.run_goods_current(spark, snapshot, os.path.join(base, "b"), 7))
+    assert one_by_one == grouped
+    # A rerun over the same folder applies nothing new and keeps the table.
+    assert _rows(goods.run_goods_current(spark, snapshot, os.path.join(base, "b"), 3)) == grouped
