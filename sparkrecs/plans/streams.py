@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 from sparkrecs.session import work_path
 from sparkrecs.streaming import ingest
-from sparkrecs.streaming.sources import read_stream, run_until_caught_up
+from sparkrecs.streaming.sources import read_stream, read_table_or_none, run_until_caught_up
 from sparkrecs.streaming.state_tables import (
     preference_counts, update_sessions, upsert_preferences,
 )
-from sparkrecs.streaming.windows import hourly_goods_activity, top_goods_per_window
+from sparkrecs.streaming.windows import (
+    HOURLY_SCHEMA,
+    add_slice_counts,
+    hourly_goods_activity,
+    top_goods_per_window,
+)
+
 
 def run_events_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                       available_now: bool = True):
@@ -58,44 +64,53 @@ def plays_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _hourly_query(spark: SparkSession, data_dir: str, base: str):
+def _hourly_query(spark: SparkSession, data_dir: str, base: str, finish):
+    """Stream the closed hourly windows of the shop events through ``finish``.
+
+    ``finish(rows, batch_id)`` gets the final rows of the windows closed in
+    one micro-batch; every window closes in exactly one batch.
+    """
     hourly = hourly_goods_activity(read_stream(spark, data_dir, "shop_events"))
+
+    def per_batch(partials: DataFrame, batch_id: int) -> None:
+        finish(add_slice_counts(partials), batch_id)
+
     return (
-        hourly.writeStream.format("parquet")
+        hourly.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", f"{base}/checkpoint")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(f"{base}/out")
+        .start()
     )
 
 
 def stream_goods_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct users per goods per hour; each window emitted once closed."""
     base = work_path(spark, data_dir, "streams", "hourly")
-    run_until_caught_up(_hourly_query(spark, data_dir, base))
-    return spark.read.parquet(f"{base}/out")
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        # Writing per batch id makes a replayed batch replace its own output.
+        rows.write.mode("overwrite").parquet(f"{base}/out/batch={batch_id}")
+
+    run_until_caught_up(_hourly_query(spark, data_dir, base, write_batch))
+    out = read_table_or_none(spark, f"{base}/out")
+    if out is None:  # no micro-batch has run yet
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    return out.select("goods_id", "window_start", "events", "users")
 
 
 def stream_trending_goods(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` goods with most distinct users in each closed hour window."""
     base = work_path(spark, data_dir, "streams", "trending")
-    hourly = hourly_goods_activity(read_stream(spark, data_dir, "shop_events"))
 
-    def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        # Every window closes in exactly one batch, so ranking inside the batch
-        # sees all of its goods; writing per batch id makes replays idempotent.
-        top_goods_per_window(batch, n).write.mode("overwrite").parquet(
+    def rank_batch(rows: DataFrame, batch_id: int) -> None:
+        # A window's goods all close in the same batch, so ranking inside the
+        # batch sees all of them.
+        top_goods_per_window(rows, n).write.mode("overwrite").parquet(
             f"{base}/out/batch={batch_id}"
         )
 
-    q = (
-        hourly.writeStream.foreachBatch(rank_batch)
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(q)
+    run_until_caught_up(_hourly_query(spark, data_dir, base, rank_batch))
     return spark.read.parquet(f"{base}/out").select("window_start", "rank", "goods_id", "users")
 
 

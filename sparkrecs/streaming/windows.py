@@ -29,46 +29,48 @@ HOURLY_SCHEMA = T.StructType(
 )
 _STATE_SCHEMA = T.StructType(
     [
-        T.StructField("event_goods", T.ArrayType(T.LongType())),
-        T.StructField("event_ids", T.ArrayType(T.LongType())),
-        T.StructField("user_goods", T.ArrayType(T.LongType())),
-        T.StructField("user_ids", T.ArrayType(T.LongType())),
+        T.StructField("kinds", T.ArrayType(T.ByteType())),
+        T.StructField("goods", T.ArrayType(T.LongType())),
+        T.StructField("ids", T.ArrayType(T.LongType())),
         T.StructField("close_ms", T.LongType()),
     ]
 )
+_EVENT, _USER = 0, 1
+
+
+def _slice_counts(window_start, pairs: pd.DataFrame) -> pd.DataFrame:
+    """Distinct events and users per goods among one slice's (kind, goods, id) pairs."""
+    sizes = pairs.groupby(["goods", "kinds"]).size().unstack(fill_value=0)
+    out = pd.DataFrame({
+        "goods_id": sizes.index.astype("int64"),
+        "window_start": window_start,
+        "events": sizes.get(_EVENT, pd.Series(0, index=sizes.index)).to_numpy("int64"),
+        "users": sizes.get(_USER, pd.Series(0, index=sizes.index)).to_numpy("int64"),
+    })
+    return out
+
+
 def _hourly_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """State of one (hour, goods bucket): distinct (goods, event) and (goods, user) pairs."""
+    """State of one (hour, slice): its distinct (kind, goods, id) pairs until the hour closes."""
     window_start = key[0]
     if state.hasTimedOut:
-        eg, ev, ug, uv, _ = state.get
+        kinds, goods, ids, _ = state.get
         state.remove()
-        events = pd.DataFrame({"g": eg, "e": ev}).groupby("g").size()
-        users = pd.DataFrame({"g": ug, "u": uv}).groupby("g").size()
-        out = pd.DataFrame({"events": events}).join(pd.DataFrame({"users": users}), how="left")
-        out = out.fillna({"users": 0}).reset_index().rename(columns={"g": "goods_id"})
-        out["window_start"] = window_start
-        yield out[["goods_id", "window_start", "events", "users"]].astype(
-            {"goods_id": "int64", "events": "int64", "users": "int64"}
-        )
+        yield _slice_counts(window_start, pd.DataFrame({"kinds": kinds, "goods": goods, "ids": ids}))
         return
-    parts = [pdf for pdf in batches]
-    new = pd.concat(parts, ignore_index=True)
+    new = pd.concat(list(batches), ignore_index=True)
     close_ms = int(new["close_ms"].iloc[0])
     if not state.exists and close_ms <= state.getCurrentWatermarkMs():
         # The window was already emitted; a row arriving after that is late.
         return
-    e = new[["goods_id", "event_id"]]
-    u = new[["goods_id", "user_id"]].dropna()
+    pairs = new[["kinds", "goods", "ids"]]
     if state.exists:
-        eg, ev, ug, uv, close_ms = state.get
-        e = pd.concat([pd.DataFrame({"goods_id": eg, "event_id": ev}), e])
-        u = pd.concat([pd.DataFrame({"goods_id": ug, "user_id": uv}), u])
-    e = e.drop_duplicates()
-    u = u.drop_duplicates()
+        kinds, goods, ids, close_ms = state.get
+        pairs = pd.concat([pd.DataFrame({"kinds": kinds, "goods": goods, "ids": ids}), pairs])
+    pairs = pairs.drop_duplicates()
     state.update((
-        e["goods_id"].astype("int64").tolist(), e["event_id"].astype("int64").tolist(),
-        u["goods_id"].astype("int64").tolist(), u["user_id"].astype("int64").tolist(),
-        close_ms,
+        pairs["kinds"].astype("int8").tolist(), pairs["goods"].astype("int64").tolist(),
+        pairs["ids"].astype("int64").tolist(), close_ms,
     ))
     state.setTimeoutTimestamp(close_ms)
     yield from ()
@@ -76,14 +78,21 @@ def _hourly_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
 
 def hourly_goods_activity(
     events: DataFrame, lateness: str = "1 hour", disorder: str = "10 minutes",
-    buckets: int = 8,
+    slices: int = 8,
 ) -> DataFrame:
     """Per goods and hour window: distinct events and distinct non-null users.
 
-    Works on a stream (windows are emitted once closed) and on a static frame.
-    Rows arriving more than ``lateness`` after their window ends are dropped.
-    Stream state is kept per (hour, goods hash bucket): ``buckets`` trades the
-    number of state groups against the size of each.
+    On a static frame this is the final result. Rows arriving more than
+    ``lateness`` after their window ends are dropped.
+
+    On a stream, the result holds per-slice partial counts of each window
+    once it has closed; ``add_slice_counts`` inside ``foreachBatch`` turns
+    them into final rows. Stream state is kept per (hour, slice), where an
+    event goes to the slice of hash(goods, event id) and a user to the slice
+    of hash(goods, user id): distinct counts of disjoint slices add up
+    exactly, and one very active goods spreads over all ``slices`` instead of
+    filling one state group. All slices of a window share its close time, so
+    they time out, and are emitted, in the same micro-batch.
     """
     close = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}")
     if events.isStreaming:
@@ -107,13 +116,22 @@ def hourly_goods_activity(
             F.count_distinct("event_id").alias("events"),
             F.count_distinct("user_id").alias("users"),
         )
+    pair = F.explode(F.array(
+        F.struct(F.lit(_EVENT).cast("tinyint").alias("kinds"), F.col("event_id").alias("ids")),
+        F.struct(F.lit(_USER).cast("tinyint").alias("kinds"), F.col("user_id").alias("ids")),
+    )).alias("p")
     return (
         rows.select(
-            "goods_id", "window_start", "event_id", "user_id", "_arrived",
-            F.unix_millis(close.cast("timestamp")).alias("close_ms"),
+            "goods_id", "window_start", "_arrived",
+            F.unix_millis(close.cast("timestamp")).alias("close_ms"), pair,
+        )
+        .select(
+            "window_start", "_arrived", "close_ms", "p.kinds",
+            F.col("goods_id").alias("goods"), "p.ids",
         )
-        .withColumn("_bucket", F.pmod(F.xxhash64("goods_id"), F.lit(buckets)))
-        .groupBy("window_start", "_bucket")
+        .where(F.col("ids").isNotNull())
+        .withColumn("_slice", F.pmod(F.xxhash64("goods", "ids"), F.lit(slices)))
+        .groupBy("window_start", "_slice")
         .applyInPandasWithState(
             _hourly_state, HOURLY_SCHEMA, _STATE_SCHEMA, "append",
             GroupStateTimeout.EventTimeTimeout,
@@ -121,6 +139,13 @@ def hourly_goods_activity(
     )
 
 
+def add_slice_counts(partials: DataFrame) -> DataFrame:
+    """Final hourly rows from the per-slice partial counts of closed windows."""
+    return partials.groupBy("goods_id", "window_start").agg(
+        F.sum("events").alias("events"), F.sum("users").alias("users"),
+    )
+
+
 def top_goods_per_window(hourly: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` goods with most users per window (users desc, goods_id asc)."""
     w = Window.partitionBy("window_start").orderBy(F.col("users").desc(), F.col("goods_id"))
