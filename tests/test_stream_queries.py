@@ -55,3 +55,42 @@ def test_files_arriving_in_two_steps_give_the_one_step_result(
     two_steps = sorted(tuple(r) for r in job(spark, folder).collect())
     one_step = sorted(tuple(r) for r in job(spark, sf001).collect())
     assert two_steps == one_step
+
+
+def test_hourly_counts_exact_with_one_hot_goods(spark, scratch):
+    """A goods holding most rows of an hour is spread over the state slices;
+    the summed slices give its exact distinct events and users."""
+    import datetime as dt
+    import glob
+    import os
+    import shutil
+    import tempfile
+
+    from sparkrecs.sources.schemas import SCHEMAS
+
+    hour = dt.datetime(2024, 1, 5, 10)
+    rows = []
+
+    def event(eid, user, goods, ts, arrived):
+        rows.append((eid, user, goods, "view", 1, None, "app", "s", None, ts, arrived))
+
+    for e in range(1, 301):  # the hot goods, each event delivered twice
+        user = None if e % 7 == 0 else e % 50 + 1
+        for _ in range(2):
+            event(e, user, 1, hour + dt.timedelta(seconds=e), hour + dt.timedelta(minutes=20))
+    for e, user in [(1001, 5), (1002, 6), (1003, 5)]:
+        event(e, user, 2, hour + dt.timedelta(minutes=30), hour + dt.timedelta(minutes=40))
+    # Arrives after its window closed (end + one hour), so it must not count.
+    event(999, 9, 2, hour + dt.timedelta(minutes=30), hour + dt.timedelta(hours=2, minutes=30))
+    # A later row moves the arrival clock past the close of the 10:00 window.
+    event(2000, 1, 3, hour + dt.timedelta(hours=10), hour + dt.timedelta(hours=10))
+
+    folder = tempfile.mkdtemp(prefix="hot-", dir=scratch)
+    staged = os.path.join(tempfile.mkdtemp(prefix="staged-", dir=scratch), "rows")
+    spark.createDataFrame(rows, SCHEMAS["shop_events"]).coalesce(1).write.parquet(staged)
+    shutil.copy(glob.glob(os.path.join(staged, "part-*.parquet"))[0],
+                os.path.join(folder, "shop_events_1.parquet"))
+
+    got = sorted(tuple(r) for r in streams.stream_goods_hourly(spark, folder).collect())
+    hot_users = len({e % 50 + 1 for e in range(1, 301) if e % 7 != 0})
+    assert got == [(1, hour, 300, hot_users), (2, hour, 3, 2)]
