@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrecs.llm.components import checked_side, connected_components
+from sparkrecs.llm.tallies import count_table
 from sparkrecs.llm.words import mix, shingle_sets, text_blocks
 from sparkrecs.session import materialize
 
@@ -63,35 +64,14 @@ def links(shared, n_a, n_b, percent: int = PERCENT):
 def shingle_order(docs: DataFrame, bits: int = ORDER_BITS) -> np.ndarray:
     """Frequency class of each of 2^bits hash buckets, over the shingles of all texts.
 
-    Partitions count in numpy; the counts are added up slice by slice, so what
-    reaches the driver is one table of fixed size. Any such table gives exact
-    links; a good one keeps shingles that many documents share out of the join.
+    Any such table gives exact links; a good one keeps shingles that many
+    documents share out of the join.
     """
-    slices, width = 64, (1 << bits) // 64
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << bits, np.int64)
-        for batch in batches:
-            for _, _, texts in text_blocks(batch.column("text")):
-                found = np.concatenate(shingle_sets(texts, WORDS))
-                counts += np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
-        parts = [p.astype(np.uint32).tobytes() for p in counts.reshape(slices, width)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(slices), pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, part in zip(batch.column("slice").to_pylist(), batch.column("counts")):
-                total[k] = total.get(k, 0) + np.frombuffer(part.as_buffer(), np.uint32).astype(np.int64)
-        parts = [(2 * np.log2(np.maximum(p, 1))).astype(np.uint8).tobytes() for p in total.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(parts, pa.binary())], ["slice", "classes"])
-
-    counted = docs.select("text").mapInArrow(count, "slice int, counts binary")
-    rows = counted.repartition(slices, "slice").mapInArrow(add, "slice int, classes binary").collect()
-    order = np.zeros((slices, width), np.uint8)
-    for k, classes in rows:
-        order[k] = np.frombuffer(classes, np.uint8)
-    return order.reshape(-1)
+    def buckets(texts: pa.Array) -> np.ndarray:
+        return (np.concatenate(shingle_sets(texts, WORDS)) >> np.uint64(64 - bits)).astype(np.int64)
+
+    return (2 * np.log2(np.maximum(count_table(docs, 1 << bits, buckets), 1))).astype(np.uint8)
 
 
 def set_signatures(docs: DataFrame, order: np.ndarray, percent: int = PERCENT) -> DataFrame:
