@@ -8,9 +8,8 @@ row per document with the smallest document it is linked to through any chain.
 2. Shingles get one global order, rare ones first (by a table of hashed counts
    over all texts). Two sets that link must share one of the first fifth of
    their shingles in any such order, so only those are shuffled.
-3. Documents that share one form groups. Where a shingle occurs in a few
-   documents, a pair counts only if its sizes and the bits of its signatures
-   allow a link.
+3. Documents that share one form groups, if their sizes and the bits of their
+   signatures allow a link.
 4. Each group is cut into tiles by size. In a tile, a pair is compared only if
    the sizes allow a link, if it is not connected yet, and if the bit counts of
    the hashed signatures, which bound the overlap from above, allow one; then
@@ -107,50 +106,45 @@ def set_signatures(docs: DataFrame, order: np.ndarray, percent: int = PERCENT) -
 
 
 def _run_pairs(percent: int):
-    """Pairs from rows sorted by shingle: all that sizes allow in a short run, else each row with the first."""
+    """From rows sorted by shingle: the pairs that sizes allow in short runs, and the members (doc, run) of long ones."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [np.zeros(0, np.int64)] * 3
-        hub: tuple[int, int] | None = None  # of a long run that may go on in the next batch
+        kept, going_on = [np.zeros(0, np.int64)] * 3, None  # rows of the last run, or its key once it is long
         for batch in batches:
             key, doc, n = (np.concatenate([k, batch.column(c).to_numpy()]) for k, c in zip(kept, ("s", "doc_id", "n")))
-            out: list[tuple[int, int, bool]] = []
-            if hub and len(key) and key[0] == hub[0]:
-                same = int(np.searchsorted(key != hub[0], True))
-                out += [(d, hub[1], True) for d in doc[:same].tolist()]
-                key, doc, n = key[same:], doc[same:], n[same:]
-            if len(key):
-                edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
-                lengths = np.diff(edges)
-                hub, kept = None, [x[edges[-2] :] for x in (key, doc, n)]
-                for at, k in zip(edges[:-1][lengths > 1].tolist(), lengths[lengths > 1].tolist()):
-                    members, sizes = doc[at : at + k].tolist(), n[at : at + k].tolist()
-                    if k > SHORT_RUN:
-                        out += [(d, members[0], True) for d in members[1:]]
-                        if at == edges[-2]:
-                            hub, kept = (int(key[at]), members[0]), [x[:0] for x in kept]
-                    elif at != edges[-2]:
-                        out += _short_run(members, sizes, percent)
-            yield _pair_batch(out)
+            kept = [x[:0] for x in (key, doc, n)]
+            edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])) if len(key) else np.zeros(1, np.int64)
+            lengths, short = np.diff(edges), []
+            long_run = lengths > SHORT_RUN
+            if len(lengths):
+                long_run[0] |= key[0] == going_on
+                going_on = key[-1] if long_run[-1] else None
+                if not long_run[-1]:
+                    kept = [x[edges[-2] :] for x in (key, doc, n)]
+            for at, k in zip(edges[:-2], lengths[:-1]):
+                if 1 < k <= SHORT_RUN and not (at == 0 and long_run[0]):
+                    short += _short_run(doc[at : at + k].tolist(), n[at : at + k].tolist(), percent)
+            yield _pair_batch(short)
+            rows = np.repeat(long_run, lengths)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[rows]), pa.array(key[rows]), pa.array(np.ones(rows.sum(), bool))], ["a", "b", "long_run"])
         if len(kept[0]) > 1:
             yield _pair_batch(_short_run(kept[1].tolist(), kept[2].tolist(), percent))
 
     return pairs
 
 
-def _short_run(members: list[int], sizes: list[int], percent: int) -> list[tuple[int, int, bool]]:
+def _short_run(members: list[int], sizes: list[int], percent: int) -> list[tuple[int, int]]:
     return [
-        (members[i], members[j], False)
+        (max(members[i], members[j]), min(members[i], members[j]))
         for i in range(len(members))
         for j in range(i)
-        if 100 * min(sizes[i], sizes[j]) >= percent * max(sizes[i], sizes[j])
+        if 100 * min(sizes[i], sizes[j]) >= percent * max(sizes[i], sizes[j]) and members[i] != members[j]
     ]
 
 
-def _pair_batch(rows: list[tuple[int, int, bool]]) -> pa.RecordBatch:
-    found = [(max(a, b), min(a, b), long_run) for a, b, long_run in rows if a != b]
-    a, b, long_run = zip(*found) if found else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(long_run, pa.bool_())], ["a", "b", "long_run"])
+def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*pairs) if pairs else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([False] * len(a), pa.bool_())], ["a", "b", "long_run"])
 
 
 def _possible(percent: int):
@@ -168,17 +162,49 @@ def _possible(percent: int):
     return keep
 
 
+def _connect(rows: pd.DataFrame, percent: int, sets: list[np.ndarray] | None = None) -> pd.DataFrame:
+    """Connect rows of (doc_id, n, bits), sorted by n, that may link, or that do link where ``sets`` are given.
+
+    Rows already connected aren't compared again, so a large group of copies takes few comparisons.
+    """
+    ids, n = rows["doc_id"].to_numpy(), rows["n"].to_numpy()
+    bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(ids), -1)
+    root = np.arange(len(ids))
+    for i in range(len(ids) - 1):
+        end = int(np.searchsorted(n, 100 * n[i] // percent, side="right"))
+        others = np.arange(i + 1, end)[root[i + 1 : end] != root[i]]
+        others = others[links(overlap_bound(bits[i], bits[others], n[i], n[others]), n[i], n[others], percent)]
+        for some in np.split(others, range(256, len(others), 256)) if sets else [others]:
+            some = some[root[some] != root[i]]
+            if sets and len(some):
+                flat = np.concatenate([sets[j] for j in some])
+                at = np.minimum(np.searchsorted(sets[i], flat), len(sets[i]) - 1)
+                shared = np.add.reduceat((sets[i][at] == flat).astype(np.int64), np.cumsum([0, *n[some][:-1]]))
+                some = some[links(shared, n[i], n[some], percent)]
+            if len(some):
+                root[np.isin(root, root[some])] = root[i]
+    least = pd.Series(ids).groupby(root).transform("min").to_numpy()
+    return pd.DataFrame({"a": ids, "b": least})[ids != least]
+
+
 def candidate_groups(signatures: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Groups of documents that hold every possible link: (node, component)."""
+    """Groups of documents that hold every possible link: (node, component).
+
+    A long run is compared in bands of size: each document meets those of its own band and the next.
+    """
     rows = signatures.select(F.explode("prefix").alias("s"), "doc_id", "n")
-    pairs = materialize(
-        rows.repartition("s").sortWithinPartitions("s")
-        .mapInArrow(_run_pairs(percent), "a long, b long, long_run boolean")
-        .groupBy("a", "b").agg(F.max("long_run").alias("long_run"))
+    runs = materialize(
+        rows.repartition("s").sortWithinPartitions("s").mapInArrow(_run_pairs(percent), "a long, b long, long_run boolean")
     )
     sides = [signatures.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab"]
-    short = pairs.where("not long_run").select("a", "b").join(sides[0], "a").join(sides[1], "b")
-    return connected_components(pairs.where("long_run").select("a", "b").union(short.mapInArrow(_possible(percent), "a long, b long")))
+    short = runs.where("not long_run").select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b")
+    band = F.floor(F.log("n") / float(np.log(100 / percent))).cast("int")
+    long_runs = (
+        runs.where("long_run").select(F.col("a").alias("doc_id"), F.col("b").alias("run"))
+        .join(signatures.select("doc_id", "n", "bits"), "doc_id").withColumn("band", F.explode(F.array(band, band + 1)))
+    )
+    found = long_runs.groupBy("run", "band").applyInPandas(lambda run: _connect(run.sort_values(["n", "doc_id"]), percent), "a long, b long")
+    return connected_components(short.mapInArrow(_possible(percent), "a long, b long").union(found))
 
 
 def _link_tile(percent: int):
@@ -186,25 +212,8 @@ def _link_tile(percent: int):
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.drop_duplicates(["doc_id", "shingles"]).sort_values(["n", "doc_id"])
-        ids, n = tile["doc_id"].to_numpy(), tile["n"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"]]
-        bits = np.frombuffer(b"".join(_signature(s) for s in sets), np.uint8).reshape(len(sets), -1)
-        root = np.arange(len(sets))
-        for i in range(len(sets) - 1):
-            end = int(np.searchsorted(n, 100 * n[i] // percent, side="right"))
-            others = np.arange(i + 1, end)[root[i + 1 : end] != root[i]]
-            others = others[links(overlap_bound(bits[i], bits[others], n[i], n[others]), n[i], n[others], percent)]
-            for some in np.split(others, range(256, len(others), 256)):
-                some = some[root[some] != root[i]]
-                if len(some):
-                    flat = np.concatenate([sets[j] for j in some])
-                    at = np.minimum(np.searchsorted(sets[i], flat), len(sets[i]) - 1)
-                    shared = np.add.reduceat((sets[i][at] == flat).astype(np.int64), np.cumsum([0, *n[some][:-1]]))
-                    joined = np.unique(root[some[links(shared, n[i], n[some], percent)]])
-                    if len(joined):
-                        root[np.isin(root, joined)] = root[i]
-        least = pd.Series(ids).groupby(root).transform("min").to_numpy()
-        return pd.DataFrame({"a": ids, "b": least})[ids != least]
+        return _connect(tile.assign(bits=[_signature(s) for s in sets]), percent, sets)
 
     return link
 

@@ -70,7 +70,8 @@ def text_units(docs: DataFrame) -> DataFrame:
 
 def repeated_runs(units: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Runs of units that stand earlier elsewhere: (doc_id, first, last), with ``least_words`` or more."""
-    earliest = (
+    # Written out, so that the join can split a phrase that very many documents share.
+    earliest = materialize(
         units.groupBy("digest").agg(F.min(F.struct("doc_id", "unit")).alias("kept"), F.count(F.lit(1)).alias("copies"))
         .where("copies > 1").select("digest", "kept")
     )
