@@ -37,6 +37,7 @@ ORDER_BITS = 20
 SIGNATURE_BITS = 1024
 SHORT_RUN = 8
 TILE_SHINGLES = 2_000_000
+BATCH_ROWS = 20_000
 
 
 def _signature(shingles: np.ndarray) -> bytes:
@@ -162,18 +163,17 @@ def _possible(percent: int):
     return keep
 
 
-def _connect(rows: pd.DataFrame, percent: int, sets: list[np.ndarray] | None = None) -> pd.DataFrame:
-    """Connect rows of (doc_id, n, bits), sorted by n, that may link, or that do link where ``sets`` are given.
+def _connect(ids: np.ndarray, n: np.ndarray, bits: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> pd.DataFrame:
+    """Connect documents, sorted by set size, that may link, or that do link where ``sets`` are given.
 
     Rows already connected aren't compared again, so a large group of copies takes few comparisons.
     """
-    ids, n = rows["doc_id"].to_numpy(), rows["n"].to_numpy()
-    bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(ids), -1)
     root = np.arange(len(ids))
     for i in range(len(ids) - 1):
         end = int(np.searchsorted(n, 100 * n[i] // percent, side="right"))
         others = np.arange(i + 1, end)[root[i + 1 : end] != root[i]]
-        others = others[links(overlap_bound(bits[i], bits[others], n[i], n[others]), n[i], n[others], percent)]
+        if len(others):
+            others = others[links(overlap_bound(bits[i], bits[others], n[i], n[others]), n[i], n[others], percent)]
         for some in np.split(others, range(256, len(others), 256)) if sets else [others]:
             some = some[root[some] != root[i]]
             if sets and len(some):
@@ -183,8 +183,25 @@ def _connect(rows: pd.DataFrame, percent: int, sets: list[np.ndarray] | None = N
                 some = some[links(shared, n[i], n[some], percent)]
             if len(some):
                 root[np.isin(root, root[some])] = root[i]
-    least = pd.Series(ids).groupby(root).transform("min").to_numpy()
-    return pd.DataFrame({"a": ids, "b": least})[ids != least]
+    smallest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, root, ids)
+    return pd.DataFrame({"a": ids, "b": smallest[root]})[ids != smallest[root]]
+
+
+def _each(keys: list[str], percent: int):
+    """Connect within every group of equal ``keys`` of a batch of whole groups."""
+
+    def connect(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.sort_values([*keys, "n", "doc_id"])
+        values = batch[keys].to_numpy()
+        edges = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]).any(1), [True]]))
+        ids, n = batch["doc_id"].to_numpy(), batch["n"].to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in batch["shingles"]] if "shingles" in batch else None
+        bits = np.frombuffer(b"".join(map(_signature, sets) if sets else batch["bits"]), np.uint64).reshape(len(ids), -1)
+        found = [_connect(ids[a:b], n[a:b], bits[a:b], percent, sets and sets[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+        return pd.concat(found)
+
+    return connect
 
 
 def candidate_groups(signatures: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -203,28 +220,18 @@ def candidate_groups(signatures: DataFrame, percent: int = PERCENT) -> DataFrame
         runs.where("long_run").select(F.col("a").alias("doc_id"), F.col("b").alias("run"))
         .join(signatures.select("doc_id", "n", "bits"), "doc_id").withColumn("band", F.explode(F.array(band, band + 1)))
     )
-    found = long_runs.groupBy("run", "band").applyInPandas(lambda run: _connect(run.sort_values(["n", "doc_id"]), percent), "a long, b long")
+    batch = F.pmod(F.xxhash64("run", "band"), F.lit(1 + runs.where("long_run").count() // BATCH_ROWS))
+    found = long_runs.groupBy(batch).applyInPandas(_each(["run", "band"], percent), "a long, b long")
     return connected_components(short.mapInArrow(_possible(percent), "a long, b long").union(found))
 
 
-def _link_tile(percent: int):
-    """Connect the linked documents of one tile, each with the smallest found in the tile."""
-
-    def link(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.drop_duplicates(["doc_id", "shingles"]).sort_values(["n", "doc_id"])
-        sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"]]
-        return _connect(tile.assign(bits=[_signature(s) for s in sets]), percent, sets)
-
-    return link
-
-
 def linked_groups(docs: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Compare the documents of each candidate group exactly: (node, component) of the links found."""
     members = groups.join(sizes.select(F.col("doc_id").alias("node"), "n"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("blocks"))
     members = materialize(
         members.join(blocks, "component")
-        .select(F.col("node").alias("doc_id"), "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+        .select(F.col("node").alias("doc_id"), "n", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
     )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,12 +246,13 @@ def linked_groups(docs: DataFrame, groups: DataFrame, sizes: DataFrame, percent:
 
     schema = "doc_id long, component long, blocks int, block int, n long, shingles binary"
     tiles = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(checked_side(members), "doc_id")
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(checked_side(members.drop("n")), "doc_id")
         .select("doc_id", "text", "component", "blocks", "block").mapInArrow(sets, schema)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     )
-    found = tiles.groupBy("component", "low", "high").applyInPandas(_link_tile(percent), "a long, b long")
+    batch = F.pmod(F.xxhash64("component", "low", "high"), F.lit(1 + (members.agg(F.sum("n")).first()[0] or 0) // TILE_SHINGLES))
+    found = tiles.groupBy(batch).applyInPandas(_each(["component", "low", "high"], percent), "a long, b long")
     return connected_components(found)
 
 
