@@ -34,16 +34,24 @@ from sparkrecs.session import materialize
 PERCENT = 80
 WORDS = 5
 ORDER_BITS = 20
-SIGNATURE_BITS = 1024
+LEAST_BITS = 1024
 SHORT_RUN = 8
 TILE_SHINGLES = 2_000_000
 BATCH_ROWS = 20_000
 
 
-def _signature(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(SIGNATURE_BITS, bool)
-    bits[(shingles & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64)] = True
-    return np.packbits(bits).tobytes()
+def _signature(shingles: np.ndarray, bits: int = 0) -> bytes:
+    """One bit for each hash, in ``bits`` bits or else in at least twice as many as there are shingles."""
+    bits = bits or max(LEAST_BITS, 1 << int(2 * len(shingles) - 1).bit_length())
+    marks = np.zeros(bits, bool)
+    marks[(shingles & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(marks).tobytes()
+
+
+def _folded(signatures: list[bytes], width: int) -> np.ndarray:
+    """Signatures of one size, a power of two, as those of ``width`` bytes: a row for each."""
+    parts = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1, width)
+    return np.bitwise_or.reduce(parts, axis=1)
 
 
 def overlap_bound(a: np.ndarray, b: np.ndarray, n_a, n_b) -> np.ndarray:
@@ -151,14 +159,14 @@ def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 def _possible(percent: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                a, b = (
-                    np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                    for c in ("bits_a", "bits_b")
-                )
-                n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
-                good = links(overlap_bound(a, b, n_a, n_b), n_a, n_b, percent)
-                yield batch.select(["a", "b"]).filter(pa.array(good))
+            a, b = (np.array(batch.column(c).to_pylist(), object) for c in ("bits_a", "bits_b"))
+            n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
+            sizes, good = np.array([[len(x), len(y)] for x, y in zip(a, b)]).reshape(-1, 2), np.zeros(len(a), bool)
+            for size in np.unique(sizes, axis=0):
+                rows = np.flatnonzero((sizes == size).all(1))
+                own, other = (_folded(x[rows].tolist(), size.min()) for x in (a, b))
+                good[rows] = links(overlap_bound(own, other, n_a[rows], n_b[rows]), n_a[rows], n_b[rows], percent)
+            yield batch.select(["a", "b"]).filter(pa.array(good))
 
     return keep
 
@@ -197,8 +205,15 @@ def _each(keys: list[str], percent: int):
         edges = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]).any(1), [True]]))
         ids, n = batch["doc_id"].to_numpy(), batch["n"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in batch["shingles"]] if "shingles" in batch else None
-        bits = np.frombuffer(b"".join(map(_signature, sets) if sets else batch["bits"]), np.uint64).reshape(len(ids), -1)
-        found = [_connect(ids[a:b], n[a:b], bits[a:b], percent, sets and sets[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+        found = []
+        for a, b in zip(edges[:-1], edges[1:]):
+            if sets:
+                width = max(LEAST_BITS, 1 << int(2 * n[(a + b) // 2]).bit_length())
+                marks = [_folded([_signature(x, width)], width // 8) for x in sets[a:b]]
+            else:
+                width = min(map(len, batch["bits"].iloc[a:b]))
+                marks = [_folded([x], width) for x in batch["bits"].iloc[a:b]]
+            found.append(_connect(ids[a:b], n[a:b], np.concatenate(marks).view(np.uint64), percent, sets and sets[a:b]))
         return pd.concat(found)
 
     return connect
