@@ -141,6 +141,8 @@ def _symmetric_kernel(mode, metric, k, threshold, exclude_self, round_digits):
         x, y = int(pdf["bx"].iloc[0]), int(pdf["by"].iloc[0])
         a = pdf[pdf["blk"] == x]
         b = a if x == y else pdf[pdf["blk"] == y]
+        if a.empty or b.empty:
+            return pd.DataFrame()
         ids_a, ids_b = a["id"].to_numpy(), b["id"].to_numpy()
         va = np.stack(a["v"].to_numpy()).astype(np.float64)
         vb = va if x == y else np.stack(b["v"].to_numpy()).astype(np.float64)

@@ -48,6 +48,7 @@ def newest_run_date(spark: SparkSession, snapshot_path: str) -> str:
     days = (
         read_parquet(spark, snapshot_path, GOODS_SNAPSHOT)
         .select("dt").where(F.col("dt").rlike(r"^\d{4}-\d{2}-\d{2}$"))
+        .where("try_cast(dt as date) is not null")
         .agg(F.max("dt")).first()[0]
     )
     if days is None or not is_iso_day(days):

@@ -9,6 +9,8 @@ the session's shared folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,13 +95,17 @@ def popular_goods(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return cf.popular_items(cf.item_preferences(_events(spark, data_dir)), n)
 
 
+def _written_split(spark: SparkSession, events: DataFrame, out_dir: str, cutoff: str) -> DataFrame:
+    path = f"{out_dir}/split-{uuid.uuid4().hex}"  # no rows of an earlier split can mix in
+    write_parquet(cf.train_test_split(events, cutoff), path)
+    return spark.read.parquet(path)
+
+
 def run_train_test_split(
     spark: SparkSession, events: DataFrame, out_dir: str, cutoff: str = EVALUATION_CUTOFF
 ) -> tuple[DataFrame, DataFrame]:
-    """Write train preferences and held-out pairs; return both, read back."""
-    split = cf.train_test_split(events, cutoff)
-    write_parquet(split, f"{out_dir}/split", partition_by="side", mode="overwrite")
-    both = spark.read.parquet(f"{out_dir}/split")
+    """Write train preferences and held-out pairs to a new folder below ``out_dir``; return both, read back."""
+    both = _written_split(spark, events, out_dir, cutoff)
     train = both.where(F.col("side") == "train").select("user_id", "goods_id", "pref")
     test = both.where(F.col("side") == "test").select("user_id", "goods_id")
     return train, test
@@ -108,8 +114,8 @@ def run_train_test_split(
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train preferences and held-out new pairs, split at the evaluation cut-off."""
     out = work_path(spark, data_dir, "shop", "split")
-    run_train_test_split(spark, _events(spark, data_dir), out)
-    return spark.read.parquet(f"{out}/split").select("user_id", "goods_id", "side", "pref")
+    split = _written_split(spark, _events(spark, data_dir), out, EVALUATION_CUTOFF)
+    return split.select("user_id", "goods_id", "side", "pref")
 
 
 def _split(spark: SparkSession, data_dir: str):

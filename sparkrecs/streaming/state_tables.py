@@ -77,15 +77,16 @@ def update_sessions(plays_path: str, sessions_path: str, buckets: int = 64):
             .select("play_id", "did", "ts", "watch_seconds", bucket("did", buckets).alias("bucket"))
         )
         stored = read_table_or_none(spark, plays_path)
+        # At most one id per bucket: a bounded list that prunes the stored plays.
+        # It comes from the whole batch, so a replay whose plays were stored
+        # before the job stopped still rebuilds their sessions.
+        touched = [r[0] for r in plays.select("bucket").distinct().collect()]
         if stored is not None:
-            batch_buckets = [r[0] for r in plays.select("bucket").distinct().collect()]
-            stored = stored.where(F.col("bucket").isin(batch_buckets))
+            stored = stored.where(F.col("bucket").isin(touched))
             plays = plays.join(stored.select("play_id", "bucket"), ["play_id", "bucket"],
                                "left_anti")
         plays = materialize(plays)
         plays.write.mode("append").partitionBy("bucket").parquet(plays_path)
-        # At most one id per bucket: a bounded list that prunes the stored plays.
-        touched = [r[0] for r in plays.select("bucket").distinct().collect()]
         history = spark.read.parquet(plays_path).where(F.col("bucket").isin(touched))
         sessions = sessions_of(history).withColumn("bucket", bucket("did", buckets))
         upsert_buckets(sessions, sessions_path, ["did", "session_start"], "bucket",
