@@ -2,9 +2,10 @@
 
 Each ``<job>(spark, data_dir)`` reads the raw table files in ``data_dir`` as
 a stream, processes everything available (``availableNow``), and returns the
-job's output table read back. Checkpoints live under the session's shared
-folder, so calling a job again resumes from its checkpoint: rows already
-processed are neither lost nor repeated.
+job's output table read back. Each ``run_<job>`` takes the folders of its
+output and checkpoint and starts the stream; given the same folders again, in
+this session or a later one, it resumes where it stopped: rows already processed
+are neither lost nor repeated.
 """
 
 from __future__ import annotations
@@ -14,23 +15,20 @@ from pyspark.sql import functions as F
 
 from sparkrecs.session import work_path
 from sparkrecs.streaming import ingest
-from sparkrecs.streaming.sources import read_stream, read_table_or_none, run_until_caught_up
+from sparkrecs.streaming.sources import read_stream, run_until_caught_up
 from sparkrecs.streaming.state_tables import (
     preference_counts, update_sessions, upsert_preferences,
 )
 from sparkrecs.streaming.windows import (
-    HOURLY_SCHEMA,
-    add_slice_counts,
-    hourly_goods_activity,
-    top_goods_per_window,
+    emit_closed_windows, emit_open_windows, emitted_windows, top_goods_per_window,
 )
 
 
 def run_events_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                      available_now: bool = True):
-    """Start (or resume) ingestion of the shop event feed."""
+                      available_now: bool = True, window: tuple[str, str] | None = None):
+    """Start (or resume) ingestion of the shop event feed; with ``window``, events outside it are quarantined."""
     tagged = ingest.tag_events(read_stream(spark, source_dir, "shop_events"), "event_id",
-                               ingest.event_checks())
+                               ingest.event_checks(window))
     return ingest.start_ingest(tagged, ingest.clean_events(tagged), out_dir, checkpoint_dir,
                                available_now)
 
@@ -38,7 +36,8 @@ def run_events_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkp
 def events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean shop events, one per event id, written by day; invalid ones quarantined."""
     base = work_path(spark, data_dir, "streams", "events")
-    run_until_caught_up(*run_events_ingest(spark, data_dir, f"{base}/out", f"{base}/checkpoints"))
+    run_until_caught_up(*run_events_ingest(spark, data_dir, f"{base}/out", f"{base}/checkpoints",
+                                          window=ingest.EVENT_WINDOW))
     return spark.read.parquet(f"{base}/out/clean").select(
         "event_id", "user_id", "goods_id", "action", "qty", "price", "ts",
         F.col("dt").cast("string").alias("dt"),
@@ -46,10 +45,10 @@ def events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_plays_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                     available_now: bool = True):
-    """Start (or resume) ingestion of the play log."""
+                     available_now: bool = True, window: tuple[str, str] | None = None):
+    """Start (or resume) ingestion of the play log; with ``window``, plays outside it are quarantined."""
     tagged = ingest.tag_events(read_stream(spark, source_dir, "vid_plays"), "play_id",
-                               ingest.play_checks())
+                               ingest.play_checks(window))
     return ingest.start_ingest(tagged, ingest.clean_plays(tagged), out_dir, checkpoint_dir,
                                available_now)
 
@@ -57,89 +56,89 @@ def run_plays_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 def plays_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean plays, one per play id, written by day; invalid ones quarantined."""
     base = work_path(spark, data_dir, "streams", "plays")
-    run_until_caught_up(*run_plays_ingest(spark, data_dir, f"{base}/out", f"{base}/checkpoints"))
+    run_until_caught_up(*run_plays_ingest(spark, data_dir, f"{base}/out", f"{base}/checkpoints",
+                                          window=ingest.EVENT_WINDOW))
     return spark.read.parquet(f"{base}/out/clean").select(
         "play_id", "did", "vid", "episode", "watch_seconds", "ts",
         F.col("dt").cast("string").alias("dt"),
     )
 
 
-def _hourly_query(spark: SparkSession, data_dir: str, base: str, finish):
-    """Stream the closed hourly windows of the shop events through ``finish``.
-
-    ``finish(rows, batch_id)`` gets the final rows of the windows closed in
-    one micro-batch; every window closes in exactly one batch.
-    """
-    hourly = hourly_goods_activity(read_stream(spark, data_dir, "shop_events"))
+def _start_batches(stream: DataFrame, per_batch, checkpoint_dir: str, available_now: bool,
+                   mode: str = "append"):
+    writer = stream.writeStream.foreachBatch(per_batch).outputMode(mode)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
-    def per_batch(partials: DataFrame, batch_id: int) -> None:
-        finish(add_slice_counts(partials), batch_id)
 
-    return (
-        hourly.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_goods_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                     available_now: bool = True):
+    """Start (or resume) counting events and users per goods and hour."""
+    return _start_batches(read_stream(spark, source_dir, "shop_events"),
+                          emit_closed_windows(out_dir), checkpoint_dir, available_now)
 
 
 def stream_goods_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and distinct users per goods per hour; each window emitted once closed."""
+    """Events and distinct users per goods per hour; a window is emitted once closed."""
     base = work_path(spark, data_dir, "streams", "hourly")
+    run_until_caught_up(run_goods_hourly(spark, data_dir, f"{base}/out", f"{base}/checkpoint"))
+    emit_open_windows(spark, f"{base}/out")
+    schema = "goods_id long, window_start timestamp_ntz, events long, users long"
+    return emitted_windows(spark, f"{base}/out", schema).select(
+        "goods_id", "window_start", "events", "users"
+    )
 
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
-        # Writing per batch id makes a replayed batch replace its own output.
-        rows.write.mode("overwrite").parquet(f"{base}/out/batch={batch_id}")
 
-    run_until_caught_up(_hourly_query(spark, data_dir, base, write_batch))
-    out = read_table_or_none(spark, f"{base}/out")
-    if out is None:  # no micro-batch has run yet
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    return out.select("goods_id", "window_start", "events", "users")
+def run_trending_goods(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                       available_now: bool = True, n: int = 10):
+    """Start (or resume) ranking the ``n`` goods with most users in each hour."""
+    emit = emit_closed_windows(out_dir, lambda hourly: top_goods_per_window(hourly, n))
+    return _start_batches(read_stream(spark, source_dir, "shop_events"), emit, checkpoint_dir,
+                          available_now)
 
 
 def stream_trending_goods(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` goods with most distinct users in each closed hour window."""
-    base = work_path(spark, data_dir, "streams", "trending")
+    """The ``n`` goods with most distinct users in each hour window."""
+    base = work_path(spark, data_dir, "streams", f"trending-{n}")
+    run_until_caught_up(
+        run_trending_goods(spark, data_dir, f"{base}/out", f"{base}/checkpoint", n=n)
+    )
+    emit_open_windows(spark, f"{base}/out", lambda hourly: top_goods_per_window(hourly, n))
+    schema = "window_start timestamp_ntz, rank int, goods_id long, users long"
+    return emitted_windows(spark, f"{base}/out", schema).select(
+        "window_start", "rank", "goods_id", "users"
+    )
 
-    def rank_batch(rows: DataFrame, batch_id: int) -> None:
-        # A window's goods all close in the same batch, so ranking inside the
-        # batch sees all of them.
-        top_goods_per_window(rows, n).write.mode("overwrite").parquet(
-            f"{base}/out/batch={batch_id}"
-        )
 
-    run_until_caught_up(_hourly_query(spark, data_dir, base, rank_batch))
-    return spark.read.parquet(f"{base}/out").select("window_start", "rank", "goods_id", "users")
+def run_item_preferences(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                         available_now: bool = True):
+    """Start (or resume) keeping the preference table in ``out_dir`` current."""
+    counts = preference_counts(read_stream(spark, source_dir, "shop_events"))
+    return _start_batches(counts, upsert_preferences(out_dir), checkpoint_dir, available_now,
+                          "update")
 
 
 def stream_item_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preferences kept current from the event stream by upserting changed pairs."""
     base = work_path(spark, data_dir, "streams", "preferences")
-    counts = preference_counts(read_stream(spark, data_dir, "shop_events"))
-    q = (
-        counts.writeStream.foreachBatch(upsert_preferences(f"{base}/table"))
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
+    run_until_caught_up(
+        run_item_preferences(spark, data_dir, f"{base}/table", f"{base}/checkpoint")
     )
-    run_until_caught_up(q)
     return spark.read.parquet(f"{base}/table").select("user_id", "goods_id", "pref")
 
 
+def run_play_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                      available_now: bool = True):
+    """Start (or resume) storing plays and rebuilding sessions of devices with new ones."""
+    return _start_batches(read_stream(spark, source_dir, "vid_plays"),
+                          update_sessions(f"{out_dir}/plays", f"{out_dir}/sessions"),
+                          checkpoint_dir, available_now)
+
+
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device viewing sessions (30-minute gaps), rebuilt for devices with new plays."""
     base = work_path(spark, data_dir, "streams", "sessions")
-    q = (
-        read_stream(spark, data_dir, "vid_plays")
-        .writeStream.foreachBatch(update_sessions(f"{base}/plays", f"{base}/sessions"))
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(q)
+    run_until_caught_up(run_play_sessions(spark, data_dir, base, f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/sessions").select(
         "did", "session_start", "session_end", "plays", "watch_seconds"
     )

@@ -36,21 +36,23 @@ def first_reason(checks: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def event_checks(window: tuple[str, str] = EVENT_WINDOW) -> list[tuple[str, Column]]:
+def event_checks(window: tuple[str, str] | None = None) -> list[tuple[str, Column]]:
+    """Conditions a shop event must meet; with ``window``, its time must lie in that range."""
     action = F.lower(strip_space(F.col("action")))
     return [
         ("null_goods_id", F.col("goods_id").isNotNull()),
         ("bad_action", action.isin(*VALID_ACTIONS)),
-        ("ts_out_of_range", _in_range("ts", window)),
+        ("ts_out_of_range", _in_range("ts", window) if window else F.col("ts").isNotNull()),
     ]
 
 
-def play_checks(window: tuple[str, str] = EVENT_WINDOW) -> list[tuple[str, Column]]:
+def play_checks(window: tuple[str, str] | None = None) -> list[tuple[str, Column]]:
+    """Conditions a play must meet; with ``window``, its time must lie in that range."""
     return [
         ("null_did", F.col("did").isNotNull()),
         ("null_vid", F.col("vid").isNotNull()),
         ("bad_watch_seconds", F.col("watch_seconds").isNotNull() & (F.col("watch_seconds") >= 0)),
-        ("ts_out_of_range", _in_range("ts", window)),
+        ("ts_out_of_range", _in_range("ts", window) if window else F.col("ts").isNotNull()),
     ]
 
 

@@ -1,151 +1,115 @@
 """Hourly goods activity from the event stream.
 
-A row counts for the hour window of its event time only if it arrived (its
-``ingested_at``) at most ``lateness`` after the window ended. So a window is
-final once arrival time passes ``window end + lateness``: the operator keeps
-one state per (goods, hour), uses a watermark on ``ingested_at`` as its clock,
-and emits each window exactly once, when its close time passes, then drops
-its state. Exact distinct counts need the distinct ids of an open window in
-state; a window's state lives only until it closes.
+A row counts for the hour window of its event time if it arrived (its
+``ingested_at``) at most ``lateness`` after the window ended. Nothing else
+makes a row late, so the result does not depend on the order of the rows or on
+how the feed is split into files and batches.
+
+Each micro-batch stores its rows that count, then counts the windows that are
+due again from all stored rows. A window is due once the arrival clock has
+passed its close time; if a row that counts still comes later, the window is
+due again in that batch. Windows still open when the feed ends are emitted by
+``emit_open_windows``. Every folder is named for its batch and replaced as a
+whole, so a replayed batch repeats nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("goods_id", T.LongType()),
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("users", T.LongType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("kinds", T.ArrayType(T.ByteType())),
-        T.StructField("goods", T.ArrayType(T.LongType())),
-        T.StructField("ids", T.ArrayType(T.LongType())),
-        T.StructField("close_ms", T.LongType()),
-    ]
-)
-_EVENT, _USER = 0, 1
-
-
-def _slice_counts(window_start, pairs: pd.DataFrame) -> pd.DataFrame:
-    """Distinct events and users per goods among one slice's (kind, goods, id) pairs."""
-    sizes = pairs.groupby(["goods", "kinds"]).size().unstack(fill_value=0)
-    out = pd.DataFrame({
-        "goods_id": sizes.index.astype("int64"),
-        "window_start": window_start,
-        "events": sizes.get(_EVENT, pd.Series(0, index=sizes.index)).to_numpy("int64"),
-        "users": sizes.get(_USER, pd.Series(0, index=sizes.index)).to_numpy("int64"),
-    })
-    return out
-
-
-def _hourly_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """State of one (hour, slice): its distinct (kind, goods, id) pairs until the hour closes."""
-    window_start = key[0]
-    if state.hasTimedOut:
-        kinds, goods, ids, _ = state.get
-        state.remove()
-        yield _slice_counts(window_start, pd.DataFrame({"kinds": kinds, "goods": goods, "ids": ids}))
-        return
-    new = pd.concat(list(batches), ignore_index=True)
-    close_ms = int(new["close_ms"].iloc[0])
-    if not state.exists and close_ms <= state.getCurrentWatermarkMs():
-        # The window was already emitted; a row arriving after that is late.
-        return
-    pairs = new[["kinds", "goods", "ids"]]
-    if state.exists:
-        kinds, goods, ids, close_ms = state.get
-        pairs = pd.concat([pd.DataFrame({"kinds": kinds, "goods": goods, "ids": ids}), pairs])
-    pairs = pairs.drop_duplicates()
-    state.update((
-        pairs["kinds"].astype("int8").tolist(), pairs["goods"].astype("int64").tolist(),
-        pairs["ids"].astype("int64").tolist(), close_ms,
-    ))
-    state.setTimeoutTimestamp(close_ms)
-    yield from ()
-
-
-def hourly_goods_activity(
-    events: DataFrame, lateness: str = "1 hour", disorder: str = "10 minutes",
-    slices: int = 8,
-) -> DataFrame:
-    """Per goods and hour window: distinct events and distinct non-null users.
-
-    On a static frame this is the final result. Rows arriving more than
-    ``lateness`` after their window ends are dropped.
-
-    On a stream, the result holds per-slice partial counts of each window
-    once it has closed; ``add_slice_counts`` inside ``foreachBatch`` turns
-    them into final rows. Stream state is kept per (hour, slice), where an
-    event goes to the slice of hash(goods, event id) and a user to the slice
-    of hash(goods, user id): distinct counts of disjoint slices add up
-    exactly, and one very active goods spreads over all ``slices`` instead of
-    filling one state group. All slices of a window share its close time, so
-    they time out, and are emitted, in the same micro-batch.
-    """
-    close = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}")
-    if events.isStreaming:
-        # The arrival clock advances with every row, including the late ones
-        # that are dropped below, so the last windows close too. Watermarks
-        # need a zoned timestamp, so arrival time is cast to one.
-        events = events.withColumn("_arrived", F.col("ingested_at").cast("timestamp")) \
-            .withWatermark("_arrived", disorder)
-    # On a stream the lateness test reads the watermark column itself: a
-    # filter that does not is pushed below the watermark, hiding late rows
-    # from the clock.
-    arrived = F.col("_arrived") if events.isStreaming else F.col("ingested_at")
-    limit = close.cast("timestamp") if events.isStreaming else close
-    rows = (
-        events.where(F.col("goods_id").isNotNull())
-        .withColumn("window_start", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz"))
-        .where(arrived <= limit)
-    )
-    if not events.isStreaming:
-        return rows.groupBy("goods_id", "window_start").agg(
-            F.count_distinct("event_id").alias("events"),
-            F.count_distinct("user_id").alias("users"),
-        )
-    pair = F.explode(F.array(
-        F.struct(F.lit(_EVENT).cast("tinyint").alias("kinds"), F.col("event_id").alias("ids")),
-        F.struct(F.lit(_USER).cast("tinyint").alias("kinds"), F.col("user_id").alias("ids")),
-    )).alias("p")
-    return (
-        rows.select(
-            "goods_id", "window_start", "_arrived",
-            F.unix_millis(close.cast("timestamp")).alias("close_ms"), pair,
-        )
-        .select(
-            "window_start", "_arrived", "close_ms", "p.kinds",
-            F.col("goods_id").alias("goods"), "p.ids",
-        )
-        .where(F.col("ids").isNotNull())
-        .withColumn("_slice", F.pmod(F.xxhash64("goods", "ids"), F.lit(slices)))
-        .groupBy("window_start", "_slice")
-        .applyInPandasWithState(
-            _hourly_state, HOURLY_SCHEMA, _STATE_SCHEMA, "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+
+from sparkrecs.streaming.sources import read_table_or_none
+
+LATENESS = timedelta(hours=1)
+_OPEN_SCHEMA = "batch long, clock timestamp_ntz, windows array<timestamp_ntz>"
+
+
+def window_in_time(lateness: timedelta = LATENESS) -> Column:
+    """Start of the hour window that an event row counts for, or null if it does not count."""
+    start = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
+    in_time = F.col("ingested_at") <= start + F.lit(timedelta(hours=1) + lateness)
+    return F.when(F.col("goods_id").isNotNull() & in_time, start)
+
+
+def hourly_goods_activity(rows: DataFrame) -> DataFrame:
+    """Per goods and hour window: distinct events and distinct non-null users."""
+    return rows.groupBy("goods_id", "window_start").agg(
+        F.count_distinct("event_id").alias("events"),
+        F.count_distinct("user_id").alias("users"),
     )
 
 
-def add_slice_counts(partials: DataFrame) -> DataFrame:
-    """Final hourly rows from the per-slice partial counts of closed windows."""
-    return partials.groupBy("goods_id", "window_start").agg(
-        F.sum("events").alias("events"), F.sum("users").alias("users"),
+def _emit(spark: SparkSession, out_dir: str, windows: list[datetime], step: int,
+          finish: Callable[[DataFrame], DataFrame]) -> None:
+    """Count ``windows`` from all stored rows and write them as output ``step``."""
+    days = sorted({w.date() for w in windows})
+    rows = spark.read.parquet(f"{out_dir}/rows").where(
+        F.col("day").isin(days) & F.col("window_start").isin(windows)
+    )
+    finish(hourly_goods_activity(rows)).write.mode("overwrite").parquet(
+        f"{out_dir}/windows/step={step}"
     )
 
 
+def emit_closed_windows(out_dir: str, finish: Callable[[DataFrame], DataFrame] = lambda h: h,
+                        lateness: timedelta = LATENESS):
+    """A ``foreachBatch`` function that stores rows and emits the windows that are due.
+
+    ``finish`` turns the hourly rows of whole windows into the rows to emit.
+    Only the hours a batch touches and those still open reach the driver.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        window = window_in_time(lateness).alias("window_start")
+        (
+            batch.select("goods_id", "event_id", "user_id", window)
+            .where(F.col("window_start").isNotNull())
+            .withColumn("day", F.to_date("window_start"))
+            .write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/rows/batch={batch_id}")
+        )
+        seen = batch.groupBy(window).agg(F.max("ingested_at").alias("arrived")).collect()
+        clock = max((r.arrived for r in seen if r.arrived), default=None)
+        windows = {r.window_start for r in seen if r.window_start}
+        before = read_table_or_none(spark, f"{out_dir}/open/{batch_id - 1}")
+        if before is not None:
+            _, last_clock, still_open = before.first()
+            clock = max(filter(None, (clock, last_clock)), default=None)
+            windows |= set(still_open)
+        due = sorted(w for w in windows if clock and w + timedelta(hours=1) + lateness < clock)
+        if due:
+            _emit(spark, out_dir, due, 2 * batch_id, finish)
+        spark.createDataFrame(
+            [(batch_id, clock, sorted(windows - set(due)))], _OPEN_SCHEMA
+        ).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/open/{batch_id}")
+
+    return apply
+
+
+def emit_open_windows(spark: SparkSession, out_dir: str,
+                      finish: Callable[[DataFrame], DataFrame] = lambda h: h) -> None:
+    """Emit the windows left open after the last batch, once the feed has ended.
+
+    If the feed goes on after all, the windows are emitted again when they close.
+    """
+    states = read_table_or_none(spark, f"{out_dir}/open/*")
+    last = None if states is None else states.orderBy(F.desc("batch")).first()
+    if last is not None and last.windows:
+        _emit(spark, out_dir, last.windows, 2 * last.batch + 1, finish)
+
+
+def emitted_windows(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The newest rows of every emitted window; no rows before the first one."""
+    rows = read_table_or_none(spark, f"{out_dir}/windows")
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    newest = rows.groupBy("window_start").agg(F.max("step").alias("step"))
+    return rows.join(newest, ["window_start", "step"]).drop("step")
+
+
 def top_goods_per_window(hourly: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` goods with most users per window (users desc, goods_id asc)."""
     w = Window.partitionBy("window_start").orderBy(F.col("users").desc(), F.col("goods_id"))

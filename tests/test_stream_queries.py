@@ -26,40 +26,32 @@ def test_restart_from_checkpoint_changes_nothing(spark, sf001, name):
     assert sorted(tuple(r) for r in job(spark, sf001).collect()) == first
 
 
-@pytest.mark.parametrize("name,table,by_arrival", [
-    ("events_ingest", "shop_events", False), ("stream_item_preferences", "shop_events", False),
-    ("stream_play_sessions", "vid_plays", False), ("stream_goods_hourly", "shop_events", True),
+@pytest.mark.parametrize("name,table,files", [
+    ("events_ingest", "shop_events", 2), ("stream_item_preferences", "shop_events", 2),
+    ("stream_play_sessions", "vid_plays", 2), ("stream_goods_hourly", "shop_events", 4),
+    ("stream_trending_goods", "shop_events", 4),
 ])
-def test_files_arriving_in_two_steps_give_the_one_step_result(
-    spark, sf001, scratch, name, table, by_arrival
-):
-    """Ingestion, preferences and sessions must not depend on arrival order at
-    all; hourly windows close on the arrival clock, so their two files are
-    split by arrival time."""
+def test_files_arriving_in_steps_give_the_one_step_result(spark, sf001, scratch, name, table, files):
+    """The split of a feed into files and batches changes no result."""
     import os
     import uuid
 
-    import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
     rows = pq.read_table(os.path.join(sf001, f"{table}.parquet"))
-    if by_arrival:
-        rows = rows.take(pc.sort_indices(rows, [("ingested_at", "ascending")]))
-    half = rows.num_rows // 2
+    part = -(-rows.num_rows // files)
     folder = os.path.join(scratch, f"arrivals-{uuid.uuid4().hex[:8]}")
     os.makedirs(folder)
     job = getattr(streams, name)
-    pq.write_table(rows.slice(0, half), os.path.join(folder, f"{table}_1.parquet"))
-    job(spark, folder).count()
-    pq.write_table(rows.slice(half), os.path.join(folder, f"{table}_2.parquet"))
-    two_steps = sorted(tuple(r) for r in job(spark, folder).collect())
+    for i in range(files):
+        pq.write_table(rows.slice(i * part, part), os.path.join(folder, f"{table}_{i}.parquet"))
+        in_steps = job(spark, folder)
     one_step = sorted(tuple(r) for r in job(spark, sf001).collect())
-    assert two_steps == one_step
+    assert sorted(tuple(r) for r in in_steps.collect()) == one_step
 
 
 def test_hourly_counts_exact_with_one_hot_goods(spark, scratch):
-    """A goods holding most rows of an hour is spread over the state slices;
-    the summed slices give its exact distinct events and users."""
+    """Copies, missing users and late rows of a goods with most rows of an hour count right."""
     import datetime as dt
     import glob
     import os
@@ -82,7 +74,7 @@ def test_hourly_counts_exact_with_one_hot_goods(spark, scratch):
         event(e, user, 2, hour + dt.timedelta(minutes=30), hour + dt.timedelta(minutes=40))
     # Arrives after its window closed (end + one hour), so it must not count.
     event(999, 9, 2, hour + dt.timedelta(minutes=30), hour + dt.timedelta(hours=2, minutes=30))
-    # A later row moves the arrival clock past the close of the 10:00 window.
+    # A later row moves the arrival clock past the close of the 10:00 window; its own stays open.
     event(2000, 1, 3, hour + dt.timedelta(hours=10), hour + dt.timedelta(hours=10))
 
     folder = tempfile.mkdtemp(prefix="hot-", dir=scratch)
@@ -93,4 +85,4 @@ def test_hourly_counts_exact_with_one_hot_goods(spark, scratch):
 
     got = sorted(tuple(r) for r in streams.stream_goods_hourly(spark, folder).collect())
     hot_users = len({e % 50 + 1 for e in range(1, 301) if e % 7 != 0})
-    assert got == [(1, hour, 300, hot_users), (2, hour, 3, 2)]
+    assert got == [(1, hour, 300, hot_users), (2, hour, 3, 2), (3, hour + dt.timedelta(hours=10), 1, 1)]
