@@ -37,6 +37,7 @@ ORDER_BITS = 20
 LEAST_BITS = 1024
 SHORT_RUN = 8
 TILE_SHINGLES = 2_000_000
+TILE_BYTES = 8_000_000
 BATCH_ROWS = 20_000
 
 
@@ -115,7 +116,7 @@ def set_signatures(docs: DataFrame, order: np.ndarray, percent: int = PERCENT) -
 
 
 def _run_pairs(percent: int):
-    """From rows sorted by shingle: the pairs that sizes allow in short runs, and the members (doc, run) of long ones."""
+    """From rows sorted by shingle: the pairs that sizes allow in short runs, and the members (doc, run) of long ones with their set sizes."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, going_on = [np.zeros(0, np.int64)] * 3, None  # rows of the last run, or its key once it is long
@@ -135,7 +136,7 @@ def _run_pairs(percent: int):
                     short += _short_run(doc[at : at + k].tolist(), n[at : at + k].tolist(), percent)
             yield _pair_batch(short)
             rows = np.repeat(long_run, lengths)
-            yield pa.RecordBatch.from_arrays([pa.array(doc[rows]), pa.array(key[rows]), pa.array(np.ones(rows.sum(), bool))], ["a", "b", "long_run"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[rows]), pa.array(key[rows]), pa.array(n[rows])], ["a", "b", "n"])
         if len(kept[0]) > 1:
             yield _pair_batch(_short_run(kept[1].tolist(), kept[2].tolist(), percent))
 
@@ -153,7 +154,7 @@ def _short_run(members: list[int], sizes: list[int], percent: int) -> list[tuple
 
 def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = zip(*pairs) if pairs else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([False] * len(a), pa.bool_())], ["a", "b", "long_run"])
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([0] * len(a), pa.int64())], ["a", "b", "n"])
 
 
 def _possible(percent: int):
@@ -219,24 +220,37 @@ def _each(keys: list[str], percent: int):
     return connect
 
 
+def _tiles(members: DataFrame) -> DataFrame:
+    """Send each row of a group cut into ``blocks`` to the tiles (low, high) where its block meets the others."""
+    return (
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or block != other")
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    )
+
+
 def candidate_groups(signatures: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Groups of documents that hold every possible link: (node, component).
 
     A long run is compared in bands of size: each document meets those of its own band and the next.
+    A band whose signatures exceed ``TILE_BYTES`` is cut into blocks that meet in pairs, so no task holds it whole.
     """
     rows = signatures.select(F.explode("prefix").alias("s"), "doc_id", "n")
     runs = materialize(
-        rows.repartition("s").sortWithinPartitions("s").mapInArrow(_run_pairs(percent), "a long, b long, long_run boolean")
+        rows.repartition("s").sortWithinPartitions("s").mapInArrow(_run_pairs(percent), "a long, b long, n long")
     )
     sides = [signatures.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab"]
-    short = runs.where("not long_run").select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b")
+    short = runs.where("n = 0").select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b")
     band = F.floor(F.log("n") / float(np.log(100 / percent))).cast("int")
-    long_runs = (
-        runs.where("long_run").select(F.col("a").alias("doc_id"), F.col("b").alias("run"))
-        .join(signatures.select("doc_id", "n", "bits"), "doc_id").withColumn("band", F.explode(F.array(band, band + 1)))
+    long_runs = runs.where("n > 0").select(F.col("a").alias("doc_id"), F.col("b").alias("run"), "n", F.explode(F.array(band, band + 1)).alias("band"))
+    size = F.sum(F.greatest(F.lit(LEAST_BITS / 8), F.col("n") / 2))
+    crowds = materialize(
+        long_runs.groupBy("run", "band").agg(F.ceil(size / TILE_BYTES).cast("int").alias("blocks"), F.count(F.lit(1)).alias("rows")).where("blocks > 1")
     )
-    batch = F.pmod(F.xxhash64("run", "band"), F.lit(1 + runs.where("long_run").count() // BATCH_ROWS))
-    found = long_runs.groupBy(batch).applyInPandas(_each(["run", "band"], percent), "a long, b long")
+    placed = long_runs.join(checked_side(crowds.drop("rows")), ["run", "band"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    tiles = _tiles(placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).join(signatures.select("doc_id", "bits"), "doc_id"))
+    rows = 2 * runs.where("n > 0").count() + (crowds.agg(F.sum(F.col("rows") * F.col("blocks"))).first()[0] or 0)
+    batch = F.pmod(F.xxhash64("run", "band", "low", "high"), F.lit(1 + rows // (2 * BATCH_ROWS)))
+    found = tiles.groupBy(batch).applyInPandas(_each(["run", "band", "low", "high"], percent), "a long, b long")
     return connected_components(short.mapInArrow(_possible(percent), "a long, b long").union(found))
 
 
@@ -260,11 +274,9 @@ def linked_groups(docs: DataFrame, groups: DataFrame, sizes: DataFrame, percent:
                 )
 
     schema = "doc_id long, component long, blocks int, block int, n long, shingles binary"
-    tiles = (
+    tiles = _tiles(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(checked_side(members.drop("n")), "doc_id")
         .select("doc_id", "text", "component", "blocks", "block").mapInArrow(sets, schema)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     )
     batch = F.pmod(F.xxhash64("component", "low", "high"), F.lit(1 + (members.agg(F.sum("n")).first()[0] or 0) // TILE_SHINGLES))
     found = tiles.groupBy(batch).applyInPandas(_each(["component", "low", "high"], percent), "a long, b long")

@@ -52,9 +52,10 @@ def made_up_rows():
     return list(enumerate(texts, start=3))
 
 
-@pytest.mark.parametrize("tile", [jaccard.TILE_SHINGLES, 300])
-def test_groups_match_brute_force(spark, monkeypatch, tile):
+@pytest.mark.parametrize("tile,tile_bytes", [(jaccard.TILE_SHINGLES, jaccard.TILE_BYTES), (300, 400)])
+def test_groups_match_brute_force(spark, monkeypatch, tile, tile_bytes):
     monkeypatch.setattr(jaccard, "TILE_SHINGLES", tile)
+    monkeypatch.setattr(jaccard, "TILE_BYTES", tile_bytes)
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, "s") for i, t in rows], SCHEMA).repartition(5)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
