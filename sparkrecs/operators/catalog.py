@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrecs.operators.cleaning import latest_rows, merge_versions
-from sparkrecs.operators.ranking import top_n_per_group
+from sparkrecs.operators.ranking import global_rank, top_n_per_group
 from sparkrecs.session import materialize
 
 CATALOG_COLUMNS = [
@@ -133,6 +133,43 @@ def rank_for_device(recall: DataFrame, current: DataFrame, n: int = 10) -> DataF
     )
 
 
+def method_scale(cands: DataFrame) -> DataFrame:
+    """``(method, rating, scaled)``: the share of a method's candidates rated at most ``rating``.
+
+    Positions come from one distributed sort, since a method can hold a large share of all rows.
+    """
+    order = ["method", "rating", "did", "vid"]  # the ids let a much repeated rating be split
+    ranked = global_rank(cands.select(order), [F.col(c) for c in order], "at")
+    steps = materialize(ranked.groupBy("method", "rating").agg(F.max("at").alias("last"), F.min("at").alias("first")))
+    # One row per recall method.
+    ends = steps.groupBy("method").agg(F.min("first").alias("start"), F.max("last").alias("end"))
+    return steps.join(F.broadcast(ends), "method").select(
+        "method", "rating", ((F.col("last") - F.col("start") + 1) / (F.col("end") - F.col("start") + 1)).alias("scaled")
+    )
+
+
+def blend_methods(recall: DataFrame, current: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` catalog videos per device by the sum of their scaled ratings over all methods.
+
+    Of a method's repeated candidates the best rating counts; null and NaN ratings don't.
+    """
+    catalog = current.select("vid", "source")
+    cands = materialize(
+        recall.where(F.col("rating").isNotNull() & ~F.isnan("rating"))
+        .join(catalog, "vid", "left_semi")
+        .groupBy("did", "vid", "method").agg(F.max("rating").alias("rating"))
+    )
+    blended = cands.join(method_scale(cands), ["method", "rating"]).groupBy("did", "vid").agg(
+        F.sum("scaled").alias("rating")
+    )
+    ranked = top_n_per_group(
+        blended, ["did"], [F.round("rating", 9).desc(), F.col("vid").asc()], n, rank_col="rank"
+    )
+    return ranked.join(catalog, "vid").select(
+        "did", F.col("vid").alias("video_id"), "source", "rating", F.col("rank").cast("bigint").alias("rank")
+    )
+
+
 def replacement_mapping(replacements: DataFrame) -> DataFrame:
     """``(vid_from, vid_to)``: the latest target per source (ties: smallest target).
 

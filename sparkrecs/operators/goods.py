@@ -228,6 +228,57 @@ CURRENT_COLUMNS = [
 ]
 
 
+def category_on_day(goods: DataFrame) -> DataFrame:
+    """``(goods_id, days)``: each goods's categories as an array of (dt, category_id), oldest first.
+
+    Of a snapshot day's rows the latest ``updated_at`` decides, then the largest
+    category. The array has one entry per snapshot day of the goods.
+    """
+    daily = goods.where(F.col("goods_id").isNotNull()).groupBy("goods_id", "dt").agg(
+        F.max(F.struct("updated_at", "category_id")).alias("last")
+    )
+    return daily.groupBy("goods_id").agg(
+        F.array_sort(F.collect_list(F.struct("dt", F.col("last.category_id").alias("category_id")))).alias("days")
+    )
+
+
+def category_funnel(events: DataFrame, goods: DataFrame) -> DataFrame:
+    """Users who viewed, carted and bought, the share of viewers who bought, and revenue per day and category.
+
+    ``events`` are clean events, one row per event. An event belongs to the
+    category its goods had that day, or to its first known one before that;
+    events on unknown goods have a null category. Anonymous events count only
+    for revenue. Events collapse per user and goods before the categories are
+    joined, so a popular goods sends few rows.
+    """
+    did = [F.max((F.col("action") == a).cast("int")).alias(a) for a in ("view", "cart", "buy")]
+    paid = F.when(F.col("action") == "buy", F.col("qty") * F.col("price"))
+    per_goods = events.groupBy("dt", "goods_id", "user_id").agg(*did, F.sum(paid).alias("revenue"))
+    before = F.filter("days", lambda d: d["dt"] <= F.col("events.dt"))
+    category = F.coalesce(F.try_element_at(before, F.lit(-1)), F.get("days", 0))["category_id"]
+    per_user = (
+        per_goods.alias("events").join(category_on_day(goods), "goods_id", "left")
+        .withColumn("category_id", category)
+        .groupBy("dt", "category_id", "user_id")
+        .agg(*[F.max(a).alias(a) for a in ("view", "cart", "buy")], F.sum("revenue").alias("revenue"))
+    )
+    known = F.col("user_id").isNotNull()
+    users = {
+        "view_users": known & (F.col("view") == 1),
+        "cart_users": known & (F.col("cart") == 1),
+        "buy_users": known & (F.col("buy") == 1),
+        "converted_users": known & (F.col("view") == 1) & (F.col("buy") == 1),
+    }
+    report = per_user.groupBy("dt", "category_id").agg(
+        *[F.count_if(test).alias(name) for name, test in users.items()],
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )
+    return report.select(
+        "dt", "category_id", *users,
+        F.try_divide(F.col("converted_users"), F.col("view_users")).alias("conversion"), "revenue",
+    )
+
+
 def day_state(rows: DataFrame) -> DataFrame:
     """One current-table row per goods from the snapshot rows of one or more days.
 

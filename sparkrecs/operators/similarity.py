@@ -103,6 +103,15 @@ def _keys(score, lids, rids, exclude_self, round_digits):
     return key
 
 
+def _rule_out(key: np.ndarray, seen: pd.Series, rids: np.ndarray) -> None:
+    """Rank the right ids listed in ``seen`` for each left row below everything."""
+    lists = [() if s is None else s for s in seen]
+    rows = np.repeat(np.arange(len(lists)), [len(s) for s in lists])
+    if len(rows):
+        cols = pd.Index(rids).get_indexer(np.concatenate([s for s in lists if len(s)]))
+        key[rows[cols >= 0], cols[cols >= 0]] = -np.inf
+
+
 def _kernel(
     mode: str,
     metric: str,
@@ -110,7 +119,7 @@ def _kernel(
     threshold: float | None,
     exclude_self: bool,
     round_digits: int | None,
-    has_extra: bool,
+    has_seen: bool,
 ):
     """Build the per-group scorer of a (left block, right block) pair."""
 
@@ -123,9 +132,9 @@ def _kernel(
         rvec = np.stack(right["rvec"].to_numpy()).astype(np.float64)
         score = _score(lvec, rvec, metric)
         key = _keys(score, lids, rids, exclude_self, round_digits)
-        ks = (left["extra"].to_numpy().astype(np.int64) + k) if has_extra else \
-            np.full(len(lids), k, dtype=np.int64)
-        return _emit(lids, rids, score, key, mode, ks, threshold)
+        if has_seen:
+            _rule_out(key, left["seen"], rids)
+        return _emit(lids, rids, score, key, mode, np.full(len(lids), k), threshold)
 
     return run
 
@@ -187,11 +196,8 @@ def _symmetric_scores(vecs: DataFrame, n: int, mode, metric, k, threshold, exclu
     return keyed.groupBy("bx", "by").applyInPandas(fn, schema)
 
 
-def _prepare(df: DataFrame, id_col: str, vec_col: str, side: str, extra: str | None = None):
-    cols = [F.col(id_col).alias(f"{side}id"), F.col(vec_col).alias(f"{side}vec")]
-    if extra is not None:
-        cols.append(F.col(extra).cast("long").alias("extra"))
-    return df.select(*cols)
+def _prepare(df: DataFrame, id_col: str, vec_col: str, side: str):
+    return df.select(F.col(id_col).alias(f"{side}id"), F.col(vec_col).alias(f"{side}vec"))
 
 
 def block_scores(
@@ -208,38 +214,47 @@ def block_scores(
     metric: str = "cosine",
     exclude_self: bool = False,
     round_digits: int | None = RANK_DIGITS,
-    extra_k: str | None = None,
+    seen: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     same_input: bool = False,
 ) -> DataFrame:
     """Score left rows against right rows block by block.
 
     Returns ``(lid, rid, score, rank_key)``: in ``topk`` mode the best
-    ``k`` (+ the row's ``extra_k`` value) candidates of each left row within
-    each right block, ties broken by ascending right id; in ``threshold`` mode
-    every pair with ``rank_key >= threshold``; in ``all`` mode every pair.
+    ``k`` candidates of each left row within each right block, ties broken by
+    ascending right id; in ``threshold`` mode every pair with
+    ``rank_key >= threshold``; in ``all`` mode every pair. ``seen``, a frame of
+    distinct (left id, right id) columns, names pairs that ``topk`` must leave
+    out; a left row carries to each block only its ids of that block.
     Inputs must hold usable vectors of one length (see :func:`usable_vectors`).
     """
-    if same_input and extra_k is None:
+    if same_input and seen is None:
         vecs = materialize(left.select(F.col(left_id).alias("id"), F.col(left_vec).alias("v")))
         return _symmetric_scores(vecs, vecs.count(), mode, metric, k, threshold, exclude_self,
                                  round_digits, block_rows)
-    lp = materialize(_prepare(left, left_id, left_vec, "l", extra_k))
+    lp = materialize(_prepare(left, left_id, left_vec, "l"))
     rp = lp.select(F.col("lid").alias("rid"), F.col("lvec").alias("rvec")) if same_input \
         else materialize(_prepare(right, right_id, right_vec, "r"))
     n_left = lp.count()
     n_right = n_left if same_input else rp.count()
     bl, br = _num_blocks(n_left, block_rows), _num_blocks(n_right, block_rows)
 
-    lk = lp.withColumn("bl", F.pmod(F.xxhash64("lid"), F.lit(bl))).withColumn(
-        "br", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))
-    )
+    lk = lp.withColumn("bl", F.pmod(F.xxhash64("lid"), F.lit(bl)))
+    if seen is None:
+        lk = lk.withColumn("br", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
+    else:
+        pairs = seen.toDF("lid", "rid").withColumn("br", F.pmod(F.xxhash64("rid"), F.lit(br)).cast("int"))
+        by_block = pairs.groupBy("lid", "br").agg(F.collect_list("rid").alias("ids")).groupBy("lid").agg(
+            F.map_from_entries(F.collect_list(F.struct("br", "ids"))).alias("ids"))
+        each = F.transform(F.sequence(F.lit(0), F.lit(br - 1)),
+                           lambda b: F.struct(b.alias("br"), F.try_element_at("ids", b).alias("seen")))
+        lk = lk.join(by_block, "lid", "left").select("lid", "lvec", "bl", F.inline(each))
     rk = rp.withColumn("br", F.pmod(F.xxhash64("rid"), F.lit(br))).withColumn(
         "bl", F.explode(F.sequence(F.lit(0), F.lit(bl - 1)))
     )
     return _cogroup_score(
         lk, rk, ["bl", "br"], lp.schema["lid"].dataType, rp.schema["rid"].dataType,
-        mode, metric, k, threshold, exclude_self, round_digits, extra_k is not None,
+        mode, metric, k, threshold, exclude_self, round_digits, seen is not None,
     )
 
 
@@ -296,7 +311,7 @@ def grouped_scores(
 
 
 def _cogroup_score(lk, rk, keys, lid_type, rid_type, mode, metric, k, threshold,
-                   exclude_self, round_digits, has_extra) -> DataFrame:
+                   exclude_self, round_digits, has_seen) -> DataFrame:
     schema = T.StructType(
         [
             T.StructField("lid", lid_type),
@@ -305,8 +320,8 @@ def _cogroup_score(lk, rk, keys, lid_type, rid_type, mode, metric, k, threshold,
             T.StructField("rank_key", T.DoubleType()),
         ]
     )
-    fn = _kernel(mode, metric, k, threshold, exclude_self, round_digits, has_extra)
-    left_cols = ["lid", "lvec"] + (["extra"] if has_extra else [])
+    fn = _kernel(mode, metric, k, threshold, exclude_self, round_digits, has_seen)
+    left_cols = ["lid", "lvec"] + (["seen"] if has_seen else [])
     return (
         lk.select(*keys, *left_cols)
         .groupBy(*keys)

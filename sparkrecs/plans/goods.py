@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from sparkrecs.functions.dates import is_iso_day, previous_day, shift_day
 from sparkrecs.operators import goods as ops
 from sparkrecs.operators.ranking import first_n, last_n
+from sparkrecs.operators.similarity import grouped_scores, merge_top_k, usable_vectors
 from sparkrecs.operators.similarity import similarity_join as _similarity_join
 from sparkrecs.session import materialize, work_path
 from sparkrecs.sources.schemas import GOODS_FEATURES, GOODS_SNAPSHOT
@@ -190,6 +191,32 @@ def similar_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lists(spark, f"{out}/lists", day)
 
 
+def run_similar_goods_by_category(
+    spark: SparkSession, snapshot_path: str, lists_path: str, run_date=None, k: int = 3
+) -> str:
+    """Write each goods's ``k`` nearest goods of its own category as the day's partition; returns the day."""
+    day = previous_day(run_date)
+    goods = read_parquet(spark, snapshot_path, GOODS_SNAPSHOT)
+    categories = ops.day_rows(goods, day).select(F.col("goods_id").alias("id"), "category_id")
+    vectors = materialize(
+        usable_vectors(ops.goods_vectors(ops.goods_features(goods, day=day)), "id", "v").join(categories, "id")
+    )
+    scored = grouped_scores(vectors, vectors, "category_id", left_id="id", right_id="id",
+                            left_vec="v", right_vec="v", k=k, exclude_self=False)
+    lists = ops.lists_from_ranked(merge_top_k(scored, k), vectors).join(vectors.select("id", "category_id"), "id")
+    write_parquet(lists.withColumn("dt", F.lit(day)), lists_path, "dt", mode="overwrite")
+    return day
+
+
+def similar_goods_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-3 cosine neighbours, itself included, among the goods of the same category."""
+    snapshot, out = _paths(spark, data_dir, "by_category")
+    day = run_similar_goods_by_category(spark, snapshot, out, newest_run_date(spark, snapshot))
+    return spark.read.parquet(out).where(F.col("dt").cast("string") == F.lit(day)).select(
+        "id", "category_id", "other_ids"
+    )
+
+
 def similar_goods_no_self(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-3 cosine neighbours among the other goods of the newest day."""
     return ops.similar_goods(_day_features(spark, data_dir), include_self=False)
@@ -334,24 +361,37 @@ def run_goods_current(
     The merge is associative, so a backlog of pending days goes in groups of
     ``days_per_job``: each group is collapsed per (goods, day), merged with
     the current version and written as a new version. A ledger records every
-    applied day with its version, so a restart continues where it stopped and
-    a rerun changes nothing.
+    applied day with its version, number of rows and latest update, so a
+    restart continues where it stopped and a rerun changes nothing. If rows of
+    an applied day were added, corrected or removed since, the table is built
+    anew from all days.
     """
     goods = read_parquet(spark, snapshot_path, GOODS_SNAPSHOT)
     ledger = f"{table_dir}/_applied"
     applied = _ledger(spark, ledger)
-    done = {r["day"] for r in applied}
-    version = max((r["version"] for r in applied), default=0)
-    pending = [d for d in _valid_days(spark, snapshot_path) if d not in done]
+    build = max((r["build"] for r in applied), default=1)
+    done = {r["day"]: (r["rows"], r["updated_at"]) for r in applied if r["build"] == build}
+    last = version = max((r["version"] for r in applied), default=0)
+    # One entry per snapshot day.
+    found = {
+        r["dt"]: (r["rows"], r["updated_at"])
+        for r in goods.where("dt is not null").groupBy("dt").agg(
+            F.count(F.lit(1)).alias("rows"), F.max("updated_at").cast("string").alias("updated_at")
+        ).collect()
+    }
+    if any(found.get(day) != state for day, state in done.items()):
+        build, done, version = build + 1, {}, 0
+    pending = sorted(found.keys() - done.keys())
     for i in range(0, len(pending), days_per_job):
         days = pending[i:i + days_per_job]
         state = ops.day_state(goods.where(F.col("dt").isin(days)))
         if version:
             current = spark.read.parquet(f"{table_dir}/v{version}")
             state = ops.merge_current(current.unionByName(state))
-        write_parquet(state, f"{table_dir}/v{version + 1}", mode="overwrite")
-        version += 1
-        _record(spark, ledger, [(d, version) for d in days], "day string, version int")
+        last = version = last + 1
+        write_parquet(state, f"{table_dir}/v{version}", mode="overwrite")
+        _record(spark, ledger, [(d, version, build, *found[d]) for d in days],
+                "day string, version int, build int, rows long, updated_at string")
     return spark.read.parquet(f"{table_dir}/v{version}")
 
 

@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 from sparkrecs.operators import collaborative as cf
 from sparkrecs.operators import evaluation as ev
 from sparkrecs.operators import factorization as mf
+from sparkrecs.operators.goods import category_funnel, goods_features
+from sparkrecs.operators.ranking import top_n_per_group
+from sparkrecs.plans.goods import newest_run_date
+from sparkrecs.plans.streams import events_ingest
 from sparkrecs.session import materialize, work_path
-from sparkrecs.sources.tables import load_table, read_parquet, write_parquet, write_table
+from sparkrecs.sources.tables import (
+    load_table, read_parquet, table_path, write_new, write_parquet, write_table,
+)
 
 # Events before this instant train the evaluated recommenders; pairs first
 # seen at or after it are held out.
@@ -82,14 +88,53 @@ def run_item_cf(
 
 def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the item-based job end to end and return the published lists."""
-    from sparkrecs.sources.tables import table_path
-
     return run_item_cf(
         spark, table_path(data_dir, "shop_events"), work_path(spark, data_dir, "shop", "item_cf"),
         "recs.goods_recommendations",
     )
 
 
+def run_shop_recommendations(
+    spark: SparkSession, data_dir: str, table: str, run_date=None, n: int = 10
+) -> DataFrame:
+    """Publish ``n`` goods still on offer for every user as ``table``, replacing it.
+
+    Goods are on offer if the snapshot of the day before ``run_date`` doesn't
+    flag them deleted. Item-based recommendations come first; users with fewer
+    than ``n`` get the most popular other goods they lack, with a null ``pref``.
+    """
+    goods = load_table(spark, data_dir, "goods_snapshot")
+    live = materialize(goods_features(goods, run_date).where("is_delete != 1.0").select("goods_id"))
+    prefs = _prefs(spark, data_dir)
+    scored = materialize(
+        cf.recommend_items(prefs, materialize(cf.item_similarity(prefs)), n, candidates=live)
+    )
+    users = _events(spark, data_dir).where("user_id is not null").select("user_id").distinct()
+    full = scored.where(F.col("rank") == n)
+    # At most n - 1 of a user's 2n popular goods are among the scored ones.
+    popular = cf.popular_for_each(prefs, materialize(users.join(full, "user_id", "left_anti")), 2 * n,
+                                  candidates=live, unused=True)
+    added = popular.join(scored, ["user_id", "goods_id"], "left_anti").select(
+        "user_id", (F.col("rank") + n).alias("place"), "goods_id", F.lit(None).cast("double").alias("pref")
+    )
+    both = scored.select("user_id", F.col("rank").alias("place"), "goods_id", "pref").unionByName(added)
+    lists = top_n_per_group(both, ["user_id"], [F.col("place")], n, rank_col="rank")
+    write_table(lists.select("user_id", "rank", "goods_id", "pref"), table)
+    return spark.table(table)
+
+
+def shop_recommendations_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the shop recommendation job for the newest snapshot and return the published table."""
+    run_date = newest_run_date(spark, table_path(data_dir, "goods_snapshot"))
+    return run_shop_recommendations(spark, data_dir, "recs.shop_recommendations", run_date)
+
+
+def category_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily funnel of every goods category, written by day to a new folder on every run."""
+    report = category_funnel(events_ingest(spark, data_dir), load_table(spark, data_dir, "goods_snapshot"))
+    return write_new(report, work_path(spark, data_dir, "shop", "funnel"), "dt").select(report.columns)
+
+
 def popular_goods(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` goods reached by the most distinct users."""
     return cf.popular_items(cf.item_preferences(_events(spark, data_dir)), n)

@@ -8,7 +8,6 @@ return the result; ``run_<job>`` functions take explicit paths.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +21,10 @@ from sparkrecs.operators.similarity import (
 )
 from sparkrecs.session import materialize, work_path
 from sparkrecs.sources.schemas import VID_EMBEDDINGS
-from sparkrecs.sources.tables import load_table, read_parquet, table_path, write_parquet, \
-    write_table
+from sparkrecs.sources.tables import (
+    load_table, read_parquet, table_path, write_new, write_parquet, write_table,
+)
+from sparkrecs.streaming.sources import read_table_or_none
 
 # Recall lists were generated before this instant; plays at or after it are
 # what devices watched afterwards (the held-out side of recall evaluation).
@@ -47,21 +48,23 @@ def _embedding_days(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def run_catalog_upsert(spark: SparkSession, versions_path: str, current_path: str) -> DataFrame:
-    """Upsert catalog versions into the current table stored at ``current_path``.
+    """Upsert catalog versions into the current table kept below ``current_path``.
 
-    The merged table is checkpointed before it replaces the stored one, so a
-    run never reads and overwrites the same files in one job.
+    Each run writes a new numbered table and then records its number, so a run
+    that fails leaves the table before it in place.
     """
     from sparkrecs.sources.schemas import VID_CATALOG
 
-    versions = read_parquet(spark, versions_path, VID_CATALOG)
-    try:
-        current = spark.read.parquet(current_path)
-        merged = cat.upsert_catalog(current, versions)
-    except AnalysisException:  # no current table yet: the first run creates it
-        merged = cat.catalog_current(versions)
-    write_parquet(materialize(merged), current_path, mode="overwrite")
-    return spark.read.parquet(current_path)
+    merged = read_parquet(spark, versions_path, VID_CATALOG)
+    finished = read_table_or_none(spark, f"{current_path}/_finished")
+    number = finished.agg(F.max("id")).first()[0] if finished is not None else 0
+    if number:
+        merged = cat.upsert_catalog(spark.read.parquet(f"{current_path}/v{number}"), merged)
+    else:
+        merged = cat.catalog_current(merged)
+    write_parquet(merged, f"{current_path}/v{number + 1}", mode="overwrite")
+    spark.range(number + 1, number + 2).write.mode("append").parquet(f"{current_path}/_finished")
+    return spark.read.parquet(f"{current_path}/v{number + 1}")
 
 
 def vid_catalog_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +145,8 @@ def run_video_recommendations(
 ) -> DataFrame:
     """Recall, resolved replacements and eligibility into published device lists.
 
-    Lists are written partitioned by the device's recall day and published as
-    ``table`` (replaced on every run).
+    Lists are written partitioned by the device's recall day. ``table`` is
+    replaced by the lists of this run alone.
     """
     recall = _t(spark, data_dir, "vid_recall").where(F.col("rating").isNotNull())
     finals = cat.resolve_replacements(_t(spark, data_dir, "vid_replacements")).where(
@@ -158,11 +161,11 @@ def run_video_recommendations(
     days = recall.groupBy("did").agg(
         F.date_format(F.max("generated_at"), "yyyy-MM-dd").alias("recall_day")
     )
-    lists = ranked.join(current.select("vid", "source"), "vid").join(days, "did").select(
+    lists = materialize(ranked.join(current.select("vid", "source"), "vid").join(days, "did").select(
         "did", F.col("vid").alias("video_id"), "source", "rating", "rank", "recall_day"
-    )
+    ))
     write_parquet(lists, lists_path, partition_by="recall_day", mode="overwrite")
-    write_table(spark.read.parquet(lists_path).drop("recall_day"), table)
+    write_table(lists.drop("recall_day"), table)
     return spark.table(table)
 
 
@@ -173,6 +176,11 @@ def video_recommendations_publish(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def recall_blend(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """One list per device from all recall methods, whose ratings are first put on one scale."""
+    return cat.blend_methods(_t(spark, data_dir, "vid_recall"), _current(spark, data_dir), n)
+
+
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.held_out_plays(_t(spark, data_dir, "vid_plays"), RECALL_CUTOFF)
 
@@ -295,6 +303,28 @@ def valid_recommendations(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     )
 
 
+def device_taste_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` eligible videos closest to what each device has watched, without those it played.
+
+    Devices that played no video with a usable vector get no list. The lists
+    are written to a new folder on every run.
+    """
+    vectors = materialize(emb.unit_vectors(_latest_vectors(spark, data_dir)))
+    played = materialize(_play_pairs(spark, data_dir).select("did", "vid"))
+    eligible = materialize(
+        cat.eligible_items(_current(spark, data_dir), _t(spark, data_dir, "vid_lists"))
+    )
+    cands = block_scores(
+        emb.taste_vectors(played, vectors), vectors.join(eligible, "vid", "left_semi"),
+        left_id="did", right_id="vid", left_vec="taste", right_vec="embedding", k=n,
+        round_digits=9, seen=played,
+    )
+    top = merge_top_k(cands, n).withColumnRenamed("rid", "vid").join(eligible, "vid")
+    lists = top.select(F.col("lid").alias("did"), F.col("vid").alias("video_id"), "source",
+                       F.col("score").alias("rating"), F.col("rank").cast("bigint").alias("rank"))
+    return write_new(lists, work_path(spark, data_dir, "videos", "taste"))
+
+
 # ---------------------------------------------------------------- clustering
 
 

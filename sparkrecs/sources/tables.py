@@ -6,6 +6,7 @@ writers are single Spark jobs: no result passes through the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,15 +72,31 @@ def write_parquet(
 
 
 def write_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
-    """Publish ``df`` as a managed catalog table, replacing its rows and schema."""
+    """Publish ``df`` as a managed catalog table, replacing its rows and schema.
+
+    The rows are first written as a table of another name, which then takes the
+    old one's place, so a failed write leaves the published table as it was.
+    """
     spark = df.sparkSession
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    if mode == "overwrite":
-        # A plain overwrite keeps the old schema check; dropping first lets the
-        # schema change along with the rows.
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode(mode).saveAsTable(name)
+    if mode != "overwrite":
+        df.write.mode(mode).saveAsTable(name)
+        return
+    fresh = f"{name}_{uuid.uuid4().hex}"
+    df.write.saveAsTable(fresh)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+
+
+def write_new(df: DataFrame, parent: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder below ``parent`` and return it read back.
+
+    Rows of earlier runs stay in their own folders and can't mix in.
+    """
+    path = f"{parent}/{uuid.uuid4().hex}"
+    write_parquet(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def query_view(df: DataFrame, sql: str, view: str = "input") -> DataFrame:

@@ -40,7 +40,9 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None if nothing was written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
