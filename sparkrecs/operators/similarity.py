@@ -2,10 +2,9 @@
 
 All-pairs scoring is quadratic, so it is never run as a row-level cross join.
 Instead rows are hashed into blocks and every pair of blocks meets in exactly
-one ``applyInPandas`` task that scores its two small matrices with one NumPy
-matrix product. Scoring an input against itself uses unordered block pairs
-(one product serves both directions); two inputs use ``cogroup`` over
-(left block, right block) pairs. Each task keeps
+one ``applyInPandas`` task that scores its two matrices with NumPy products, a
+slice of left rows at a time. Scoring an input against itself uses unordered
+block pairs; two inputs use ``cogroup`` over (left block, right block) pairs. Each task keeps
 only what the caller asked for (the best k per left row, pairs above a
 threshold, or every pair of a bounded input), so the shuffle after scoring
 carries at most ``k`` rows per left row per block. Nothing is collected to the
@@ -23,7 +22,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +30,8 @@ from sparkrecs.functions.vectors import cosine_similarity, is_finite_vector, is_
 from sparkrecs.session import materialize
 
 DEFAULT_BLOCK_ROWS = 2048
+LARGE_BLOCK_ROWS = 32_768
+SLICE_SCORES = 4_000_000  # scores held at once: 32 MB a matrix
 RANK_DIGITS = 12
 
 
@@ -41,16 +42,23 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     )
 
 
-def _num_blocks(rows: int, block_rows: int) -> int:
-    return max(1, math.ceil(rows / max(1, block_rows)))
+def _num_blocks(spark: SparkSession, rows: int, mode: str, block_rows: int | None) -> int:
+    """Blocks to cut ``rows`` into: of ``block_rows`` rows, or else as suits the mode.
+
+    Each row is copied once per block, so top-k scoring uses large blocks, but
+    enough of them to give every core pairs of blocks. The other modes can
+    return most pairs of a task and keep to small blocks.
+    """
+    blocks = max(1, math.ceil(rows / (block_rows or DEFAULT_BLOCK_ROWS)))
+    if block_rows or mode != "topk":
+        return blocks
+    busy = math.ceil(math.sqrt(4 * spark.sparkContext.defaultParallelism))
+    return max(min(blocks, busy), math.ceil(rows / LARGE_BLOCK_ROWS))
 
 
-def _sort_codes(ids: np.ndarray) -> np.ndarray:
-    """Integer codes that order like the ids (numbers by value, text by code point)."""
-    if ids.dtype.kind in "iuf":
-        return ids.astype(np.int64) if ids.dtype.kind in "iu" else ids
-    _, codes = np.unique(ids.astype(str), return_inverse=True)
-    return codes.astype(np.int64)
+def _id_order(ids: np.ndarray) -> np.ndarray:
+    """Positions that sort the ids (numbers by value, text by code point)."""
+    return np.argsort(ids if ids.dtype.kind in "iuf" else ids.astype(str), kind="stable")
 
 
 def _score(
@@ -65,37 +73,23 @@ def _score(
         return dots / np.outer(ln, rn)
 
 
-def _pick(key: np.ndarray, rids: np.ndarray, mode: str, ks: np.ndarray | None,
-          threshold: float | None) -> tuple[np.ndarray, np.ndarray]:
-    """(row, column) positions to emit from one block's ranking keys."""
+def _pick(key: np.ndarray, mode: str, k: int, threshold: float | None) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) positions to emit from ranking keys whose columns are in id order."""
     if mode == "all":
         return np.nonzero(np.ones_like(key, dtype=bool))
     if mode == "threshold":
         return np.nonzero(key >= threshold)
-    kmax = int(ks.max())
-    if kmax < key.shape[1]:
-        kth = -np.partition(-key, kmax - 1, axis=1)[:, kmax - 1]
-        mask = key >= kth[:, None]
+    if k < key.shape[1]:
+        mask = key >= np.partition(key, -k, axis=1)[:, [-k]]
     else:
         mask = np.ones_like(key, dtype=bool)
-    mask &= np.isfinite(key)
-    rows, cols = np.nonzero(mask)
-    codes = _sort_codes(rids)
-    order = np.lexsort((codes[cols], -key[rows, cols], rows))
+    rows, cols = np.nonzero(mask & np.isfinite(key))
+    order = np.lexsort((cols, -key[rows, cols], rows))
     rows, cols = rows[order], cols[order]
-    starts = np.searchsorted(rows, rows, side="left")
-    keep = (np.arange(len(rows)) - starts) < ks[rows]
+    keep = (np.arange(len(rows)) - np.searchsorted(rows, rows, side="left")) < k
     return rows[keep], cols[keep]
 
 
-def _emit(lids, rids, score, key, mode, ks, threshold) -> pd.DataFrame:
-    rows, cols = _pick(key, rids, mode, ks, threshold)
-    return pd.DataFrame(
-        {"lid": lids[rows], "rid": rids[cols], "score": score[rows, cols],
-         "rank_key": key[rows, cols]}
-    )
-
-
 def _keys(score, lids, rids, exclude_self, round_digits):
     key = np.round(score, round_digits) if round_digits is not None else score.copy()
     if exclude_self:
@@ -119,49 +113,41 @@ def _kernel(
     threshold: float | None,
     exclude_self: bool,
     round_digits: int | None,
-    has_seen: bool,
 ):
-    """Build the per-group scorer of a (left block, right block) pair."""
+    """Build the scorer of a left block (lid, lvec and perhaps seen) against a right one (rid, rvec)."""
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"lid": [], "rid": [], "score": [], "rank_key": []})
-        lids = left["lid"].to_numpy()
-        rids = right["rid"].to_numpy()
-        lvec = np.stack(left["lvec"].to_numpy()).astype(np.float64)
-        rvec = np.stack(right["rvec"].to_numpy()).astype(np.float64)
-        score = _score(lvec, rvec, metric)
-        key = _keys(score, lids, rids, exclude_self, round_digits)
-        if has_seen:
-            _rule_out(key, left["seen"], rids)
-        return _emit(lids, rids, score, key, mode, np.full(len(lids), k), threshold)
+        right = right.iloc[_id_order(right["rid"].to_numpy())]
+        lids, rids = left["lid"].to_numpy(), right["rid"].to_numpy()
+        lvec, rvec = (np.stack(v.to_numpy()).astype(np.float64) for v in (left["lvec"], right["rvec"]))
+        step, parts = max(1, SLICE_SCORES // len(rids)), []
+        for at in range(0, len(lids), step):
+            own = slice(at, at + step)
+            score = _score(lvec[own], rvec, metric)
+            key = _keys(score, lids[own], rids, exclude_self, round_digits)
+            if "seen" in left:
+                _rule_out(key, left["seen"].iloc[own], rids)
+            rows, cols = _pick(key, mode, k, threshold)
+            parts.append(pd.DataFrame({"lid": lids[own][rows], "rid": rids[cols],
+                                       "score": score[rows, cols], "rank_key": key[rows, cols]}))
+        return pd.concat(parts, ignore_index=True)
 
     return run
 
 
-def _symmetric_kernel(mode, metric, k, threshold, exclude_self, round_digits):
-    """Scorer of one unordered block pair {x, y} of a single input.
-
-    One matrix product serves both directions: rows of x against y and,
-    through the transpose, rows of y against x.
-    """
+def _symmetric_kernel(*options):
+    """Scorer of one unordered block pair {x, y} of a single input, in both directions."""
+    score = _kernel(*options)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         x, y = int(pdf["bx"].iloc[0]), int(pdf["by"].iloc[0])
-        a = pdf[pdf["blk"] == x]
-        b = a if x == y else pdf[pdf["blk"] == y]
-        if a.empty or b.empty:
-            return pd.DataFrame()
-        ids_a, ids_b = a["id"].to_numpy(), b["id"].to_numpy()
-        va = np.stack(a["v"].to_numpy()).astype(np.float64)
-        vb = va if x == y else np.stack(b["v"].to_numpy()).astype(np.float64)
-        score = _score(va, vb, metric)
-        key = _keys(score, ids_a, ids_b, exclude_self, round_digits)
-        parts = [_emit(ids_a, ids_b, score, key, mode, np.full(len(ids_a), k), threshold)]
-        if x != y:
-            parts.append(_emit(ids_b, ids_a, score.T, key.T, mode, np.full(len(ids_b), k),
-                               threshold))
-        return pd.concat(parts, ignore_index=True)
+        a, b = (pdf[pdf["blk"] == block] for block in (x, y))
+        pairs = [(a, b)] if x == y else [(a, b), (b, a)]
+        return pd.concat(
+            [score(u.rename(columns={"id": "lid", "v": "lvec"}), w.rename(columns={"id": "rid", "v": "rvec"}))
+             for u, w in pairs if len(u) and len(w)] or [pd.DataFrame()], ignore_index=True)
 
     return run
 
@@ -171,10 +157,9 @@ def _symmetric_scores(vecs: DataFrame, n: int, mode, metric, k, threshold, exclu
     """Score a single input against itself over unordered block pairs.
 
     A row of block b joins the pairs {b, y} for every block y, so each row is
-    copied once per block (not once per block on each side) and each pair of
-    blocks is multiplied once.
+    copied once per block, not once per block on each side.
     """
-    blocks = _num_blocks(n, block_rows)
+    blocks = _num_blocks(vecs.sparkSession, n, mode, block_rows)
     blk = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.lit(blocks - 1)),
@@ -215,7 +200,7 @@ def block_scores(
     exclude_self: bool = False,
     round_digits: int | None = RANK_DIGITS,
     seen: DataFrame | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
     same_input: bool = False,
 ) -> DataFrame:
     """Score left rows against right rows block by block.
@@ -237,7 +222,7 @@ def block_scores(
         else materialize(_prepare(right, right_id, right_vec, "r"))
     n_left = lp.count()
     n_right = n_left if same_input else rp.count()
-    bl, br = _num_blocks(n_left, block_rows), _num_blocks(n_right, block_rows)
+    bl, br = (_num_blocks(left.sparkSession, n, mode, block_rows) for n in (n_left, n_right))
 
     lk = lp.withColumn("bl", F.pmod(F.xxhash64("lid"), F.lit(bl)))
     if seen is None:
@@ -320,7 +305,7 @@ def _cogroup_score(lk, rk, keys, lid_type, rid_type, mode, metric, k, threshold,
             T.StructField("rank_key", T.DoubleType()),
         ]
     )
-    fn = _kernel(mode, metric, k, threshold, exclude_self, round_digits, has_seen)
+    fn = _kernel(mode, metric, k, threshold, exclude_self, round_digits)
     left_cols = ["lid", "lvec"] + (["seen"] if has_seen else [])
     return (
         lk.select(*keys, *left_cols)
@@ -360,7 +345,7 @@ def top_k_similar(
     vec_col: str,
     k: int = 3,
     include_self: bool = True,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Exact top-``k`` neighbours of every row by cosine within ``df``.
 
@@ -383,7 +368,7 @@ def similarity_pairs_above(
     vec_col: str,
     threshold: float,
     include_self: bool = False,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Every ordered pair whose cosine, rounded to 12 decimals, reaches ``threshold``."""
     vecs = usable_vectors(df, id_col, vec_col)
@@ -396,7 +381,7 @@ def similarity_pairs_above(
 
 def similarity_join(
     df: DataFrame, id_col: str, vec_col: str, include_self: bool = True,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Every ordered pair of a bounded input with its cosine (self pairs too).
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrecs.operators.similarity import block_scores, merge_top_k
+from sparkrecs.operators import similarity
+from sparkrecs.operators.similarity import block_scores, merge_top_k, top_k_similar
 from sparkrecs.plans import goods, shop, videos
 from sparkrecs.sources.tables import write_table
 from sparkrecs.streaming.state_tables import update_sessions
@@ -79,3 +81,21 @@ def test_scoring_leaves_out_what_was_seen_in_every_block(spark):
                           metric="dot", seen=seen, block_rows=7)
     top = sorted((r["lid"], r["rank"], r["rid"]) for r in merge_top_k(scored, 2).collect())
     assert top == [(1, 1, 4), (1, 2, 3), (2, 1, 0), (2, 2, 1)]
+
+
+def test_blocks_do_not_change_neighbours(spark):
+    rows = [(f"v{i}", [float(i % 7), 1.0, float(i % 3)]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "id string, v array<double>")
+    whole = sorted(map(tuple, top_k_similar(vectors, "id", "v").select("lid", "rank", "rid").collect()))
+    cut = top_k_similar(vectors, "id", "v", block_rows=13).select("lid", "rank", "rid")
+    assert sorted(map(tuple, cut.collect())) == whole and len(whole) == 180
+
+
+def test_slices_do_not_change_scores(monkeypatch):
+    left = pd.DataFrame({"lid": range(20), "lvec": [[1.0, float(i)] for i in range(20)]})
+    right = pd.DataFrame({"rid": range(30, 0, -1), "rvec": [[float(i % 4), 1.0] for i in range(30)]})
+    score = similarity._kernel("topk", "cosine", 3, None, False, 12)
+    whole = score(left, right)
+    monkeypatch.setattr(similarity, "SLICE_SCORES", 90)
+    pd.testing.assert_frame_equal(score(left, right), whole)
+    assert len(whole) == 60
