@@ -278,8 +278,10 @@ def linked_groups(docs: DataFrame, groups: DataFrame, sizes: DataFrame, percent:
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(checked_side(members.drop("n")), "doc_id")
         .select("doc_id", "text", "component", "blocks", "block").mapInArrow(sets, schema)
     )
-    batch = F.pmod(F.xxhash64("component", "low", "high"), F.lit(1 + (members.agg(F.sum("n")).first()[0] or 0) // TILE_SHINGLES))
-    found = tiles.groupBy(batch).applyInPandas(_each(["component", "low", "high"], percent), "a long, b long")
+    # Whole groups share a batch; of a group cut into blocks, every tile is a batch alone.
+    whole = F.pmod(F.xxhash64("component"), F.lit(1 + (members.where("blocks = 1").agg(F.sum("n")).first()[0] or 0) // TILE_SHINGLES))
+    batch = F.when(F.col("blocks") > 1, F.col("component")).otherwise(whole)
+    found = tiles.groupBy(batch, "low", "high").applyInPandas(_each(["component", "low", "high"], percent), "a long, b long")
     return connected_components(found)
 
 

@@ -67,3 +67,13 @@ def test_table_without_rows_and_rows_without_id(spark):
     rows = [(None, "a b", None), (2, "a b", None), (2, "a b", None)]
     got = sorted(similar_documents(spark.createDataFrame(rows, SCHEMA)).collect(), key=str)
     assert [tuple(r) for r in got] == [(2, 1, 2), (2, 1, 2), (None, 1, None)]
+
+
+def test_large_group_is_compared_two_blocks_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 600)
+    monkeypatch.setattr(jaccard, "_each", lambda keys, percent: lambda batch: batch[["n"]].sum().to_frame("a").assign(b=len(batch)))
+    monkeypatch.setattr(jaccard, "connected_components", lambda batches: batches)
+    docs = spark.createDataFrame([(i, " ".join(map(str, range(i, i + 64))), "s") for i in range(200)], SCHEMA)
+    groups = spark.createDataFrame([(i, 0) for i in range(200)], "node long, component long")
+    batches = jaccard.linked_groups(docs, groups, spark.createDataFrame([(i, 60) for i in range(200)], "doc_id long, n long")).collect()
+    assert sum(r.b for r in batches) == 200 * 19 and max(r.a for r in batches) <= 4 * 600
