@@ -51,6 +51,18 @@ def test_repeated_passage_is_cut_where_it_stands_later(spark):
     assert [texts[4][r.start : r.end] for r in out[4].removed] == [passage]
 
 
+def test_repeated_lines_and_passages_between_edits_are_cut(spark):
+    words = made_up(5, 300).split()
+    edited = [f"edit{i}" if i % 60 == 30 else w for i, w in enumerate(words)]
+    texts = {1: made_up(6) + "\nShare this page\n" + made_up(7), 2: " ".join(words), 3: made_up(8) + "\nShare this page\n" + made_up(9),
+             4: " ".join(edited), 5: "ha " * 500, 6: made_up(10) + " Share this page " + made_up(11)}
+    out = {r.doc_id: r for r in passages.remove_repeats(docs(spark, texts.items())).collect()}
+    assert {i: out[i].text for i in (1, 2, 6)} == {i: texts[i] for i in (1, 2, 6)}
+    assert out[3].text == made_up(8) + "\n" + made_up(9) and out[5].text == "ha " * 30
+    cuts = [texts[4][r.start : r.end].split() for r in out[4].removed]
+    assert len(cuts) == 5 and all(len(c) >= 30 and not any(w.startswith("edit") for w in c) for c in cuts)
+
+
 def test_archives_are_read_back_and_damage_is_skipped(spark):
     html = ["<p>é</p>" * 50, "short", None, "<p>é</p>" * 50, "short", "WARC/1.1\r\n" * 20]
     pages = spark.createDataFrame([(9 - i, None if i == 1 else "http://x/a b", h) for i, h in enumerate(html)], "page_id long, url string, html string")
