@@ -7,16 +7,19 @@ a revisit record without payload.
 
 The reader checks each record's version line, length, end and digest. Where a
 check fails it searches for the next version line or gzip member that starts a
-valid record, goes on there, and reports the bytes between as a gap.
+valid record, goes on there, and reports the bytes between as a gap. The
+contents of a gzip member, which can hold many records, are read the same way.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -95,12 +98,6 @@ def _member(data: memoryview, at: int) -> tuple[bytes, int] | None:
 
 def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | str:
     """Header fields, block and end of the record at ``at``, or what is wrong with it."""
-    if data[at : at + 2] == b"\x1f\x8b":
-        member = _member(memoryview(data), at)
-        if member is None:
-            return "damaged gzip member"
-        inner = _record(member[0], 0) if member[0][:5] == b"WARC/" else "gzip member holds no record"
-        return inner if isinstance(inner, str) else (*inner[:2], member[1])
     if not re.compile(rb"WARC/1\.\d\r\n").match(data, at):
         return "no version line"
     end = data.find(b"\r\n\r\n", at, at + (1 << 20))
@@ -114,20 +111,39 @@ def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | str:
     if data[stop : stop + 4] != b"\r\n\r\n":
         return "wrong length"
     block = data[begin:stop]
-    kind, _, digest = head.get("warc-block-digest", "").partition(":")
-    if kind in ("sha256", "sha1", "md5") and len(digest) == 2 * hashlib.new(kind).digest_size and hashlib.new(kind, block).hexdigest() != digest.lower():
-        return "wrong digest"
+    kind, _, digest = head.get("warc-block-digest", "").lower().partition(":")
+    if kind in ("sha256", "sha1", "md5"):
+        own = hashlib.new(kind, block).digest()
+        forms = [own.hex(), base64.b32encode(own).decode().lower().rstrip("=")]
+        if len(digest.rstrip("=")) in map(len, forms) and digest.rstrip("=") not in forms:
+            return "wrong digest"
     return head, block, stop + 4
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
+def _member_records(data: bytes, at: int) -> tuple[Iterator[tuple], int] | str:
+    """Records and gaps in the gzip member at ``at`` and its end, or why it has no record."""
+    member = _member(memoryview(data), at)
+    if member is None:
+        return "damaged gzip member"
+    inner = salvage(member[0], packed=False)
+    start = list(islice(inner, 2))  # a gap ends at a record or with the contents
+    if all(problem for _, _, problem, _, _ in start):
+        return start[0][2] if start and member[0][:5] == b"WARC/" else "gzip member holds no record"
+    return chain(start, inner), member[1]
+
+
+def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
     """Records and gaps of one archive in order: (position, size, problem, header, block).
 
     problem is null for a record; a gap has the first failed check and no header.
+    What a gzip member holds has the member's position. Its first row has the
+    member's size and the others 0, so sizes add up to that of the archive.
+    Gzip members are opened if ``packed``.
     """
     at, gap, problem = 0, None, ""
     while at < len(data):
-        found = _record(data, at)
+        member = packed and data[at : at + 2] == b"\x1f\x8b"
+        found = _member_records(data, at) if member else _record(data, at)
         if isinstance(found, str):
             if gap is None:
                 gap, problem = at, found
@@ -137,8 +153,11 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
         if gap is not None:
             yield gap, at - gap, problem, {}, b""
             gap = None
-        yield at, found[2] - at, None, found[0], found[1]
-        at = found[2]
+        end, size = found[-1], found[-1] - at
+        for row in found[0] if member else [(at, size, None, *found[:2])]:
+            yield at, size, *row[2:]
+            size = 0
+        at = end
     if gap is not None:
         yield gap, len(data) - gap, problem, {}, b""
 

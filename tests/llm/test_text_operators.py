@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import os
 import random
 import re
@@ -81,6 +83,18 @@ def test_archives_are_read_back_and_damage_is_skipped(spark):
     assert [f[1] for f in found if f[2]] == [4, len(wrong), len(broken)] and sum(f[1] for f in found) == len(data)
 
 
+def test_all_records_of_a_gzip_member_are_read():
+    record = lambda body, head=b"": b"WARC/1.1\r\n%sContent-Length: %d\r\n\r\n%s\r\n\r\n" % (head, len(body), body)
+    digest = b"WARC-Block-Digest: sha1:" + base64.b32encode(hashlib.sha1(b"two").digest()) + b"\r\n"
+    # Damage made up for the test: blocks that don't match their base-32 digest.
+    whole = gzip.compress(record(b"bad", digest) + record(b"one") + record(b"two", digest) + record(b"owt", digest) + record(b"three"))
+    data = whole + record(b"four")
+    found = list(warc.salvage(data))
+    assert [f[4] or f[2] for f in found] == ["wrong digest", b"one", b"two", "wrong digest", b"three", b"four"]
+    assert [f[0] for f in found] == [0] * 5 + [len(whole)] and sum(f[1] for f in found) == len(data)
+    assert [f[2] for f in warc.salvage(gzip.compress(b"text"))] == ["gzip member holds no record"]
+
+
 def test_leaked_items(spark):
     items = spark.createDataFrame([(i, made_up(50 + i, 30)) for i in range(40)] + [(90, None), (91, " ")], "item_id long, text string")
     texts = [(1, made_up(1, 500) + " " + made_up(57, 30) + " " + made_up(2, 300)), (2, made_up(3, 900)), (3, None), (4, made_up(60, 30)), (5, made_up(60, 12))]
