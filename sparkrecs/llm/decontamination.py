@@ -32,17 +32,25 @@ K1, B = 1.2, 0.75
 
 
 class ItemIndex:
-    """Inverted index of benchmark items with block maxima."""
+    """Inverted index of benchmark items with block maxima.
 
-    def __init__(self, ids: list[int], texts: list[str | None]):
+    If the items are a part of a benchmark, ``whole`` has the number of all its
+    items, their mean and greatest length, the terms of this part in order, and
+    in how many of all items each stands.
+    """
+
+    def __init__(self, ids: list[int], texts: list[str | None], whole: tuple[int, float, int, np.ndarray, np.ndarray] | None = None):
         blocks = text_blocks(pa.array(texts, pa.string()))
         self.items = [words[a:b] for _, _, t in blocks for words, first in [word_hashes(t)] for a, b in zip(first[:-1], first[1:])]
         self.answers = [len(a.split()) for a in map(_answer, texts)]
         self.ids = ids
         counts = [np.unique(w, return_counts=True) for w in self.items]
         self.terms, df = np.unique(np.concatenate([t for t, _ in counts] or [np.zeros(0, np.uint64)]), return_counts=True)
-        idf = np.log(1 + (len(ids) - df + 0.5) / (df + 0.5))
-        mean = max(1.0, float(np.mean([len(w) for w in self.items] or [1])))
+        lengths = [len(w) for w in self.items] or [1]
+        n, mean, longest, terms, spread = whole or (len(ids), float(np.mean(lengths)), max(lengths), self.terms, df)
+        spread = spread[np.searchsorted(terms, self.terms)]
+        idf = np.log(1 + (n - spread + 0.5) / (spread + 0.5))
+        mean = max(1.0, mean)
         item, term, weight = [], [], []
         for i, (t, tf) in enumerate(counts):
             at = np.searchsorted(self.terms, t)
@@ -65,7 +73,7 @@ class ItemIndex:
             self.needed = SCORE - left - 1e-9
             if (self.needed >= SCORE / 2).all():
                 break
-        self.width = max([len(w) for w in self.items], default=1) or 1
+        self.width = longest or 1
 
     def search(self, query: list[int], threshold: float) -> list[tuple[int, float]]:
         """All items whose weights over the distinct terms of ``query`` sum to ``threshold`` or more."""
@@ -170,13 +178,32 @@ def _matches(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> Iterator
         yield from ((doc, item, *scores) for item, scores in found.items())
 
 
+def _item_terms(items: DataFrame) -> DataFrame:
+    """The distinct terms of every item, and a row without term that has its length: (part, term, length)."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, texts in text_blocks(batch.column("text")):
+                words, first = word_hashes(texts)
+                terms = [np.unique(words[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:])]
+                at = np.repeat(np.arange(row, row + len(terms)), [len(t) for t in terms])
+                for rows, term, length in (
+                    (at, pa.array(np.concatenate(terms)), pa.nulls(len(at), pa.int64())),
+                    (np.arange(row, row + len(terms)), pa.nulls(len(terms), pa.int64()), pa.array(np.diff(first).astype(np.int64))),
+                ):
+                    yield pa.RecordBatch.from_arrays([batch.column("part").take(pa.array(rows)), term, length], ["part", "term", "length"])
+
+    return items.select("part", "text").mapInArrow(cut, "part long, term long, length long")
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that stand in documents: (doc_id, item_id, score, overlap, answer_overlap).
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored. Documents without a leak have no row. Every passage of every
     text is a query. The index is built for at most 5,000 items at a time, so
-    what each task holds is bounded; larger benchmarks take more passes. Null,
+    what each task holds is bounded; larger benchmarks take more passes, with the
+    weights and passages of one index over all items. Null,
     blank and empty texts match nothing, on either side. A repeated row gives
     repeated results; a null doc_id passes through.
     """
@@ -185,10 +212,21 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     shards = max(1, -(-items.count() // SHARD_ITEMS))
     schema = "doc_id long, item_id long, score double, overlap double, answer_overlap double"
-    found = None
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)).cast("long"))
+    if shards > 1:
+        terms = materialize(_item_terms(items))
+        lengths = terms.where("term is null").agg(F.count(F.lit(1)), F.avg("length"), F.max("length")).first()
+        spread = terms.where("term is not null").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+        spread = materialize(terms.select("part", "term").distinct().join(spread, "term"))
+    found, whole = None, None
     for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
-        index = docs.sparkSession.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
+        rows = items.where(F.col("part") == shard).collect()
+        if shards > 1:
+            own = spread.where(F.col("part") == shard).toPandas()
+            known = own["term"].to_numpy(np.int64).view(np.uint64)
+            order = np.argsort(known)
+            whole = (*lengths, known[order], own["n"].to_numpy(np.int64)[order])
+        index = docs.sparkSession.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows], whole))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             items = ItemIndex(*index.value)

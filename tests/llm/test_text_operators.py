@@ -102,6 +102,16 @@ def test_leaked_items(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 7), (4, 10)]
 
 
+def test_leak_scores_do_not_depend_on_the_parts_of_the_index(spark, monkeypatch):
+    items = spark.createDataFrame([(i, made_up(50 + i, 20 + i, "abc")) for i in range(40)], "item_id long, text string")
+    texts = [(i, made_up(i, 200) + " " + made_up(50 + i, 18 + i, "abc") + " " + made_up(90 + i, 200)) for i in range(10)]
+    results = []
+    for size in (5_000, 7):
+        monkeypatch.setattr(decontamination, "SHARD_ITEMS", size)
+        results.append({(r.doc_id, r.item_id): r.score for r in decontamination.leaked_items(docs(spark, texts), items).collect()})
+    assert len(results[0]) == 10 and results[1] == pytest.approx(results[0])
+
+
 def test_index_search_equals_scoring_every_item():
     index = decontamination.ItemIndex(list(range(300)), [made_up(i, 25, "abc") for i in range(300)])
     for seed in range(40):
