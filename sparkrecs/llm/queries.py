@@ -6,10 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrecs.llm import (
-    decontamination, embedding_dedup, html_text, jaccard, language_id, language_model, packing, passages, quality, warc,
+    decontamination, embedding_dedup, exact_dedup, html_text, jaccard, language_id, language_model, packing, passages, quality, warc,
 )
 from sparkrecs.sources.tables import table_path
 
+#: What ``exact_copies`` returns, as plain SQL over the documents.
+EXACT_COPIES_SQL = r"""
+WITH bodies AS (
+    SELECT doc_id, length(coalesce(text, '')) AS chars, regexp_replace(coalesce(text, ''), '[ \t-\r]', '', 'g') AS body
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER same AS keep_id, count(*) OVER (PARTITION BY body) AS group_size,
+    doc_id = first_value(doc_id) OVER same AS kept, sha256(body) AS text_sha256
+FROM bodies
+WINDOW same AS (PARTITION BY body ORDER BY chars DESC, doc_id)
+"""
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -79,3 +91,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = language_model.score_texts(docs, docs.where(~_held_out(7, 2)))
     return scored.withColumn("held_out", _held_out(7, 2))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    return exact_dedup.mark_copies(_table(spark, data_dir, "documents"))
