@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from sparkrecs.session import materialize
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def checked_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow ``df`` for broadcast if it has at most ``limit`` rows; else leave it to a shuffle join.
+    """Mark ``df`` for broadcast if it has at most ``limit`` rows of 64 MB in all; else leave it to a shuffle join.
 
-    ``df`` should be materialised, since its rows are counted.
+    ``df`` should be materialised, since its rows are counted and measured.
     """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+    long = [F.octet_length(F.col(f.name).cast("string")) for f in df.schema if f.dataType.typeName() in ("string", "binary", "array")]
+    width = sum((F.coalesce(n, F.lit(0)) for n in long), F.lit(8 * len(df.columns)))
+    rows, size = df.limit(limit + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return F.broadcast(df) if rows <= limit and (size or 0) <= BROADCAST_BYTES else df
 
 
 def _state(edges: DataFrame) -> tuple:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrecs.llm import (
-    decontamination, embedding_dedup, exact_dedup, html_text, jaccard, language_id, language_model, packing, passages, quality, warc,
+    collocations, decontamination, embedding_dedup, exact_dedup, html_text, jaccard, language_id, language_model, packing, passages, quality,
+    warc,
 )
 from sparkrecs.sources.tables import table_path
 
@@ -96,3 +97,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.mark_copies(_table(spark, data_dir, "documents"))
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
