@@ -32,7 +32,7 @@ SHARDS = 6
 TABLE_BITS = 28
 _SLICE_BITS = 22
 _BUCKET_PHRASES = 1 << 23
-_TASK_PHRASES = 1 << 22
+_TASK_PHRASES = 1 << 21
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 from math import log10
 
@@ -171,3 +172,28 @@ def test_main_text(spark):
     rows = [(1, None, None, "x"), (2, "u", "", "x"), (3, "u", "plain", "x"), (None, "u", "<p>a<p>b", "x")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert sorted((r.text, r.n_chars) for r in got) == [("", 0), ("", 0), ("a\nb", 3), ("plain", 5)]
+
+
+ARTICLE = "<h1>Title</h1><p>One, two, three and four words.</p><p>More of the article, at length, follows here.</p>"
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="page with-sidebar">', '<div class="post has-comments">', '<div class="no-ads layout">', '<div class="menu-closed">',
+    '<form action="/x">', '<div id="sidebar"><div class="popup">',
+])
+def test_wrappers_of_the_article_are_kept_whatever_their_names(wrapper):
+    comments = "<div id=comments><p>A reader, made up, says this at great length, and more.</p></div>" * 5
+    page = f"<nav><a href=/>Home</a></nav>{wrapper}{ARTICLE}</div></form></div>{comments}<footer>End</footer>"
+    assert main_text(page) == "Title\nOne, two, three and four words.\nMore of the article, at length, follows here."
+
+
+@pytest.mark.parametrize("broken", [
+    "<div>", '<a x="', "<", "<p>a<b '>", "</div>", "<div><p>x</span>", "<!--", "<a x='\">", "<script>", "<li>a,", "<div class=ad>a",
+])
+def test_time_grows_with_the_page_however_broken(broken):
+    def seconds(size):
+        start = time.process_time()
+        main_text(broken * (size // len(broken)))
+        return time.process_time() - start
+
+    assert seconds(800_000) < 12 * seconds(200_000) + 0.3
