@@ -4,8 +4,11 @@ Subwords are the runs of two, three and four bytes of a text, hashed into a
 fixed number of rows. A text is the mean of their embeddings, and a linear
 softmax turns it into probabilities. Both layers are trained by stochastic
 gradient descent in numpy on a bounded sample of labelled texts. Part of that
-sample calibrates the probabilities and the limit below which a prediction is
-rejected.
+sample calibrates the probabilities and two limits below which a prediction is
+rejected: on its probability, and on the share of the text's runs of four bytes
+that are known from the predicted language. The second one catches texts in
+languages that were not taught; it is set between the shares of texts in
+their own language and in the best of the other languages.
 """
 
 from __future__ import annotations
@@ -48,8 +51,10 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
+    known: np.ndarray
     sharpness: float = 1.0
     least: float = 0.0
+    least_known: float = 0.0
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row of probabilities for each text of a block."""
@@ -63,6 +68,19 @@ class LanguageModel:
             count += ends - at[:-1]
         return _softmax((sums / np.maximum(count, 1)[:, None] + self.bias) * self.sharpness)
 
+    def known_share(self, texts: pa.Array, language: np.ndarray) -> np.ndarray:
+        """Share of the runs of four bytes of each text that are known from its ``language``."""
+        data, at = text_bytes(texts)
+        *_, runs = subwords(data)
+        total = np.concatenate([[0], np.cumsum(self.known[np.repeat(language, np.diff(at)), runs])])
+        ends = np.maximum(at[1:] - 3, at[:-1])
+        return _smooth(total[ends] - total[at[:-1]], ends - at[:-1])
+
+
+def _smooth(known: np.ndarray, all_runs: np.ndarray) -> np.ndarray:
+    """Share of known runs, near 1 for texts too short to tell."""
+    return (known + 5) / (all_runs + 5)
+
 
 def _softmax(x: np.ndarray) -> np.ndarray:
     x = np.exp(x - x.max(axis=-1, keepdims=True))
@@ -72,16 +90,17 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def _subword_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, texts in text_blocks(batch.column("text")):
-            ids, counts = [], []
+            ids, counts, runs = [], [], []
             for text in texts:
                 data = np.frombuffer(text.as_buffer(), np.uint8) if len(text.as_py()) else np.zeros(0, np.uint8)
                 found = [f[: max(0, len(data) - n)] for n, f in enumerate(subwords(data), start=1)]
                 some, many = np.unique(np.concatenate(found), return_counts=True)
                 ids.append(some.astype(np.uint16).tobytes())
                 counts.append(many.astype(np.uint32).tobytes())
+                runs.append(np.bincount(found[2], minlength=1 << BUCKET_BITS)[some].astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label").slice(row, end - row), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())],
-                ["label", "ids", "counts"],
+                [batch.column("label").slice(row, end - row), *(pa.array(x, pa.binary()) for x in (ids, counts, runs))],
+                ["label", "ids", "counts", "runs"],
             )
 
 
@@ -93,10 +112,11 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 1) -> Lan
     """
     labelled = docs.select(F.col("doc_id"), F.col("lang").alias("label"), "text").where("lang is not null and text is not null")
     chosen = labelled_sample(labelled.select("doc_id", "label", "text"), sample_rows, even=True)
-    rows = [(r.label, np.frombuffer(r.ids, np.uint16), np.frombuffer(r.counts, np.uint32))
-            for r in chosen.select("label", "text").mapInArrow(_subword_counts, "label string, ids binary, counts binary").collect()]
+    found = chosen.select("label", "text").mapInArrow(_subword_counts, "label string, ids binary, counts binary, runs binary")
+    rows = [(r.label, np.frombuffer(r.ids, np.uint16), np.frombuffer(r.counts, np.uint32), np.frombuffer(r.runs, np.uint32))
+            for r in found.collect()]
     languages = sorted({r[0] for r in rows}) or [UNKNOWN]
-    rows = [(languages.index(label), ids.astype(np.int64), counts / counts.sum()) for label, ids, counts in rows if len(ids)]
+    rows = [(languages.index(label), ids.astype(np.int64), counts / counts.sum(), runs) for label, ids, counts, runs in rows if len(ids)]
     rng = np.random.default_rng(seed)
     rows.sort(key=lambda r: (r[0], len(r[1]), r[1].sum()))
     rows = [rows[i] for i in rng.permutation(len(rows))]
@@ -105,7 +125,7 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 1) -> Lan
     output, bias = rng.normal(0, 0.1, (SIZE, len(languages))), np.zeros(len(languages))
     steps = EPOCHS * len(rows)
     for step in range(steps):
-        label, ids, share = rows[step % len(rows)]
+        label, ids, share, _ = rows[step % len(rows)]
         rate = RATE * (1 - step / steps)
         mean = share @ embedding[ids]
         slope = _softmax(mean @ output + bias)
@@ -114,10 +134,13 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 1) -> Lan
         output -= rate * np.outer(mean, slope)
         bias -= rate * 0.1 * slope
         embedding[ids] -= (rate * 10 * share[:, None] * back).astype(np.float32)
-    model = LanguageModel(languages, (embedding @ output).astype(np.float32), bias)
+    texts_with = np.zeros((len(languages), 1 << BUCKET_BITS), np.int32)
+    for label, ids, _, runs in rows:
+        texts_with[label, ids[runs > 0]] += 1
+    model = LanguageModel(languages, (embedding @ output).astype(np.float32), bias, texts_with > 1)
     if held:
-        logits = np.array([share @ model.weights[ids] for _, ids, share in held]) + bias
-        labels = np.array([label for label, _, _ in held])
+        logits = np.array([share @ model.weights[ids] for _, ids, share, _ in held]) + bias
+        labels = np.array([label for label, *_ in held])
         loss = lambda t: -np.log(_softmax(logits * t)[np.arange(len(labels)), labels] + 1e-12).mean()
         model.sharpness = float(min(np.geomspace(0.1, 10, 41), key=loss))
         chances = _softmax(logits * model.sharpness)
@@ -126,6 +149,10 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 1) -> Lan
         right = np.cumsum((chances.argmax(1) == labels)[order]) / np.arange(1, len(order) + 1)
         wrong = np.flatnonzero(right <= 0.5)
         model.least = float(min(0.5, chances.max(1)[order][wrong[-1]] + 1e-9)) if len(wrong) else 0.0
+        shares = np.array([_smooth(model.known[:, ids] @ runs, runs.sum()) for _, ids, _, runs in held])
+        own = np.quantile(shares[np.arange(len(labels)), labels], 0.005)
+        shares[np.arange(len(labels)), labels] = 0
+        model.least_known = float(min(own, (own + np.quantile(shares.max(1), 0.95)) / 2))
     return model
 
 
@@ -133,8 +160,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred, score and rejected to the columns of ``docs``, replacing columns of those names.
 
     score is the probability of lang_pred. A text that is null or has no letter
-    gets ``und`` and score 0 and is rejected, as is a prediction below the
-    model's limit. All rows are returned; only text is read. An empty table
+    gets ``und`` and score 0 and is rejected, as is a prediction below one of the
+    model's limits. All rows are returned; only text is read. An empty table
     gives no rows.
     """
     docs = docs.drop("lang_pred", "score", "rejected")
@@ -151,7 +178,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 best, score = chances.argmax(1), chances.max(1)
                 blank = ~pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
                 best[blank], score[blank] = len(languages) - 1, 0.0
-                rejected = blank | (score < shared.value.least)
+                share = shared.value.known_share(texts, np.minimum(best, len(languages) - 2))
+                rejected = blank | (score < shared.value.least) | (share < shared.value.least_known)
                 columns = [c.slice(row, end - row) for c in batch.columns]
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.array(languages[best].tolist(), pa.string()), pa.array(score), pa.array(rejected)], schema.names
