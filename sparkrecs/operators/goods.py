@@ -11,7 +11,8 @@ from sparkrecs.functions.dates import previous_day
 from sparkrecs.functions.numbers import NUMERAL_PATTERN, fill_double, strip_space, to_double
 from sparkrecs.operators.cleaning import latest_rows
 from sparkrecs.operators.ranking import collect_id_list, first_n, global_rank
-from sparkrecs.operators.similarity import top_k_similar, usable_vectors
+from sparkrecs.operators.cells import nearest_neighbours
+from sparkrecs.operators.similarity import usable_vectors
 from sparkrecs.sources.schemas import GOODS_FEATURES, GOODS_FLAGS
 
 FEATURE_COLUMNS = ["goods_id", *GOODS_FEATURES, "dt"]
@@ -76,7 +77,7 @@ def neighbour_lists(
     Vectors that are all zero (or invalid) get no list and appear in none.
     A row whose only candidate would be itself gets an empty string.
     """
-    ranked = top_k_similar(vectors, id_col, vec_col, k=k, include_self=include_self)
+    ranked = nearest_neighbours(vectors, id_col, vec_col, k=k, include_self=include_self)
     return lists_from_ranked(ranked, vectors, id_col, vec_col)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from sparkrecs.functions.dates import is_iso_day, previous_day, shift_day
 from sparkrecs.operators import goods as ops
+from sparkrecs.operators.cells import nearest_neighbours, search_cells
 from sparkrecs.operators.ranking import first_n, last_n
 from sparkrecs.operators.similarity import grouped_scores, merge_top_k, usable_vectors
 from sparkrecs.operators.similarity import similarity_join as _similarity_join
@@ -134,11 +135,9 @@ def run_similar_goods(
     The scored neighbour rows behind the lists are written too (under
     ``<lists_path>_scored``), so the next day can update them incrementally.
     """
-    from sparkrecs.operators.similarity import top_k_similar
-
     day = previous_day(run_date)
-    vectors = ops.goods_vectors(read_features(spark, features_path, day))
-    ranked = materialize(top_k_similar(vectors, "id", "v", k=k, include_self=include_self))
+    vectors = materialize(ops.goods_vectors(read_features(spark, features_path, day)))
+    ranked = materialize(nearest_neighbours(vectors, "id", "v", k=k, include_self=include_self))
     write_parquet(ranked.withColumn("dt", F.lit(day)), f"{lists_path}_scored", "dt",
                   mode="overwrite")
     lists = ops.lists_from_ranked(ranked, vectors)
@@ -146,6 +145,14 @@ def run_similar_goods(
     return day
 
 
+def neighbour_search_report(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """How much of the newest day's exact neighbour search can be skipped: (goods, pairs, pairs_scored, skipped)."""
+    found = search_cells(ops.goods_vectors(goods_features(spark, data_dir)), "id", "v", k)
+    pairs = found.rows**2
+    rows = [(found.rows, pairs, found.pairs_scored, 1 - found.pairs_scored / max(pairs, 1))]
+    return spark.createDataFrame(rows, "goods long, pairs long, pairs_scored long, skipped double")
+
+
 def run_similar_goods_incremental(
     spark: SparkSession, features_path: str, lists_path: str, run_date=None, k: int = 3,
 ) -> str:

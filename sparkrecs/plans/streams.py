@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from sparkrecs.session import work_path
 from sparkrecs.streaming import ingest
+from sparkrecs.streaming.change_log import ChangeLog
 from sparkrecs.streaming.sources import read_stream, run_until_caught_up
 from sparkrecs.streaming.state_tables import (
-    preference_counts, update_sessions, upsert_preferences,
+    preference_counts, update_sessions, store_preferences,
 )
 from sparkrecs.streaming.windows import (
     emit_closed_windows, emit_open_windows, emitted_windows, top_goods_per_window,
@@ -114,17 +115,22 @@ def run_item_preferences(spark: SparkSession, source_dir: str, out_dir: str, che
                          available_now: bool = True):
     """Start (or resume) keeping the preference table in ``out_dir`` current."""
     counts = preference_counts(read_stream(spark, source_dir, "shop_events"))
-    return _start_batches(counts, upsert_preferences(out_dir), checkpoint_dir, available_now,
-                          "update")
+    return _start_batches(counts, store_preferences(preference_table(spark, out_dir)), checkpoint_dir,
+                          available_now, "update")
+
+
+def preference_table(spark: SparkSession, out_dir: str) -> ChangeLog:
+    """The preferences kept in ``out_dir``; ``read()`` gives the current ones."""
+    return ChangeLog(spark, out_dir, ["user_id", "goods_id"])
 
 
 def stream_item_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preferences kept current from the event stream by upserting changed pairs."""
+    """Preferences kept current from the event stream: each batch stores the pairs it changes."""
     base = work_path(spark, data_dir, "streams", "preferences")
     run_until_caught_up(
         run_item_preferences(spark, data_dir, f"{base}/table", f"{base}/checkpoint")
     )
-    return spark.read.parquet(f"{base}/table").select("user_id", "goods_id", "pref")
+    return preference_table(spark, f"{base}/table").read().select("user_id", "goods_id", "pref")
 
 
 def run_play_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

@@ -71,22 +71,35 @@ def write_parquet(
     writer.parquet(path)
 
 
+def _published_copy(spark: SparkSession, name: str) -> str | None:
+    """The table that the view ``name`` shows, or None if there is no such view."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "VIEW":
+        return None
+    text = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'View Text'").first()["data_type"]
+    return text.rsplit(" ", 1)[-1]
+
+
 def write_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
-    """Publish ``df`` as a managed catalog table, replacing its rows and schema.
+    """Publish ``df`` under ``name`` in the catalog, replacing its rows and schema in one step.
 
-    The rows are first written as a table of another name, which then takes the
-    old one's place, so a failed write leaves the published table as it was.
+    ``name`` is a view of one of two tables, ``<name>_a`` and ``<name>_b``. The
+    rows are written to the one not shown, and then the view is replaced. Readers
+    always find a whole table, and one that is still reading the old rows can finish
+    before the next publication. A failed write leaves everything as it was.
+    Other modes write to the table that is shown. A plain table of that name is taken over.
     """
     spark = df.sparkSession
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    shown = _published_copy(spark, name)
     if mode != "overwrite":
-        df.write.mode(mode).saveAsTable(name)
+        df.write.mode(mode).saveAsTable(shown or name)
         return
-    fresh = f"{name}_{uuid.uuid4().hex}"
-    df.write.saveAsTable(fresh)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+    fresh = f"{name}_b" if shown == f"{name}_a" else f"{name}_a"
+    df.write.mode("overwrite").saveAsTable(fresh)
+    if shown is None and spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_b")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {fresh}")
 
 
 def write_new(df: DataFrame, parent: str, partition_by: str | None = None) -> DataFrame:

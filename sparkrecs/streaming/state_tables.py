@@ -1,9 +1,9 @@
-"""Tables kept current from streams by per-batch upserts.
+"""Tables kept current from streams batch by batch.
 
-Without a transactional table format, an upsert rewrites only the hash
-buckets a micro-batch touches (see ``sources.upsert_buckets``). Every batch
-writes absolute values, never increments, so replaying a batch after a
-failure rewrites the same rows.
+Preferences are a log of changed pairs (see ``change_log``). Sessions are built
+from a device's whole history, so a batch rewrites the hash buckets it touches
+(see ``sources.upsert_buckets``). Every batch writes absolute values, never
+increments, so replaying a batch after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkrecs.streaming.change_log import ChangeLog
 from sparkrecs.streaming.sources import bucket, read_table_or_none, upsert_buckets
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -30,15 +31,11 @@ def preference_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def upsert_preferences(table_path: str, buckets: int = 64):
-    """A ``foreachBatch`` function replacing changed pairs in the preference table."""
+def store_preferences(table: ChangeLog):
+    """A ``foreachBatch`` function adding changed pairs to the preference table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "user_id", "goods_id", F.col("n").cast("double").alias("pref"),
-            bucket("user_id", buckets).alias("bucket"),
-        )
-        upsert_buckets(rows, table_path, ["user_id", "goods_id"], "bucket")
+        table.append(batch.select("user_id", "goods_id", F.col("n").cast("double").alias("pref")), batch_id)
 
     return apply
 
