@@ -140,7 +140,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts = training.count()
     n, v = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
     total, base_size = n + texts, np.log10(n + texts + v + (texts > 0) + 1)
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow().to_pandas()
     frequent = np.sort(top["word"].to_numpy(np.int64)[:END].view(np.uint64))
     shared = counts.where(~F.col("word").isin(frequent.view(np.int64).tolist())).groupBy("bucket").agg(F.sum("n"), F.count(F.lit(1)))
     room = np.zeros(CLASSES)  # log10 of the tokens, words and one unknown word of each shared class
