@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrecs.operators.cleaning import latest_rows, merge_versions
@@ -74,6 +74,26 @@ def kept_episodes(episodes: DataFrame) -> DataFrame:
     )
 
 
+def continue_watching(plays: DataFrame, episodes: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Where each device goes on in every video it has begun: (did, rank, vid, episode, position, last_played).
+
+    The latest play of a video's kept episodes decides. If it covered nine tenths of
+    the episode, the next episode follows from its start, and a video without one is
+    left out; else the same episode goes on where the play stopped.
+    """
+    kept = kept_episodes(episodes).join(eligible.select("vid"), "vid", "left_semi").select(
+        "vid", "episode", "dur", F.lead("episode").over(Window.partitionBy("vid").orderBy("episode")).alias("next"))
+    latest = plays.join(kept, ["vid", "episode"]).groupBy("did", "vid").agg(
+        F.max(F.struct("ts", "play_id", "episode", "watch_seconds", "dur", "next")).alias("p"))
+    finished = F.coalesce((F.col("p.dur") > 0) & (10 * F.col("p.watch_seconds") >= 9 * F.col("p.dur")), F.lit(False))
+    places = latest.select(
+        "did", "vid", F.when(finished, F.col("p.next")).otherwise(F.col("p.episode")).alias("episode"),
+        F.when(finished, 0).otherwise(F.col("p.watch_seconds")).alias("position"), F.col("p.ts").alias("last_played"),
+    ).where("episode is not null")
+    rank = F.row_number().over(Window.partitionBy("did").orderBy(F.desc("last_played"), "vid")).cast("bigint")
+    return places.select("did", rank.alias("rank"), "vid", "episode", "position", "last_played")
+
+
 def series_profile(current: DataFrame, episodes: DataFrame) -> DataFrame:
     """Catalog fields plus episode range and count and duration statistics per video."""
     kept = kept_episodes(episodes)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from sparkrecs.functions.dates import previous_day
 from sparkrecs.functions.numbers import NUMERAL_PATTERN, fill_double, strip_space, to_double
+from sparkrecs.operators.cells import nearest_neighbours
 from sparkrecs.operators.cleaning import latest_rows
 from sparkrecs.operators.ranking import collect_id_list, first_n, global_rank
-from sparkrecs.operators.cells import nearest_neighbours
 from sparkrecs.operators.similarity import usable_vectors
 from sparkrecs.sources.schemas import GOODS_FEATURES, GOODS_FLAGS
+from sparkrecs.sources.tables import query_view
 
 FEATURE_COLUMNS = ["goods_id", *GOODS_FEATURES, "dt"]
 
@@ -381,3 +382,46 @@ def incremental_neighbours(
     carried = old_neighbours.join(keep.select(F.col("id").alias("lid")), "lid", "left_semi") \
         .select("lid", "rid", "score", "rank_key")
     return merge_top_k(full.unionByName(fresh).unionByName(carried), k)
+
+
+HISTORY_STATE = ["category_id", "store_id", "market_price", "shop_price", "is_delete"]
+
+
+def day_states(snapshots: DataFrame) -> DataFrame:
+    """One state per goods and snapshot day, from the latest extract: (goods_id, the state, dt).
+
+    If several rows share the latest extract time, each column takes its largest value.
+    """
+    extracts = snapshots.where("goods_id is not null").groupBy("goods_id", "dt", "updated_at").agg(
+        *[F.max(c).alias(c) for c in HISTORY_STATE])
+    latest = extracts.groupBy("goods_id", "dt").agg(F.max_by(F.struct(*HISTORY_STATE), "updated_at").alias("state"))
+    return latest.select("goods_id", "state.*", "dt")
+
+
+#: Periods of unchanged state. A day without the goods ends a period.
+HISTORY_SQL = """
+WITH days AS (
+    SELECT dt, row_number() OVER (ORDER BY dt) AS number FROM (SELECT DISTINCT dt FROM {states})
+), marked AS (
+    SELECT s.*, number, struct(category_id, store_id, market_price, shop_price, is_delete) AS state,
+        lag(number) OVER goods AS before_number,
+        lag(struct(category_id, store_id, market_price, shop_price, is_delete)) OVER goods AS before_state
+    FROM {states} s JOIN days USING (dt) WINDOW goods AS (PARTITION BY goods_id ORDER BY number)
+), numbered AS (
+    SELECT *, sum(CASE WHEN before_number = number - 1 AND before_state <=> state THEN 0 ELSE 1 END)
+        OVER (PARTITION BY goods_id ORDER BY number) AS period
+    FROM marked
+)
+SELECT goods_id, min(dt) AS valid_from, max(dt) AS valid_to, max(number) = (SELECT max(number) FROM days) AS is_current,
+    first(category_id) AS category_id, first(store_id) AS store_id, first(market_price) AS market_price,
+    first(shop_price) AS shop_price, first(is_delete) AS is_delete
+FROM numbered GROUP BY goods_id, period
+"""
+
+
+def state_periods(states: DataFrame) -> DataFrame:
+    """The history of each goods as one row per longest run of days with the same state.
+
+    The table of days has one row per snapshot day; the windows are per goods.
+    """
+    return query_view(states, HISTORY_SQL, "states")

@@ -145,6 +145,24 @@ def run_similar_goods(
     return day
 
 
+def run_goods_history(spark: SparkSession, snapshot_path: str, history_path: str, day: str | None = None) -> DataFrame:
+    """Add the snapshot of ``day`` (or of all days) to the stored history and return the periods.
+
+    The state of each day is a partition that a rerun replaces, so days can be
+    loaded in any order and more than once.
+    """
+    snapshots = read_parquet(spark, snapshot_path, GOODS_SNAPSHOT)
+    states = ops.day_states(snapshots if day is None else snapshots.where(F.col("dt") == day))
+    write_parquet(states, f"{history_path}/states", "dt", mode="overwrite")
+    stored = spark.read.schema(states.schema).parquet(f"{history_path}/states")
+    return ops.state_periods(stored)
+
+
+def goods_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each goods kept its category, store, prices and deletion flag."""
+    return run_goods_history(spark, table_path(data_dir, "goods_snapshot"), work_path(spark, data_dir, "goods", "history"))
+
+
 def neighbour_search_report(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """How much of the newest day's exact neighbour search can be skipped: (goods, pairs, pairs_scored, skipped)."""
     found = search_cells(ops.goods_vectors(goods_features(spark, data_dir)), "id", "v", k)

@@ -25,6 +25,7 @@ from sparkrecs.session import materialize, work_path
 from sparkrecs.sources.tables import (
     load_table, read_parquet, table_path, write_new, write_parquet, write_table,
 )
+from sparkrecs.streaming.ingest import EVENT_WINDOW, clean_events, event_checks, tag_events
 
 # Events before this instant train the evaluated recommenders; pairs first
 # seen at or after it are held out.
@@ -135,6 +136,13 @@ def category_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_new(report, work_path(spark, data_dir, "shop", "funnel"), "dt").select(report.columns)
 
 
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue credited to the entry points that led to them, written by day to a new folder."""
+    tagged = tag_events(_events(spark, data_dir), "event_id", event_checks(EVENT_WINDOW)).where("reason is null")
+    report = ev.attribute_purchases(clean_events(tagged, "referrer"))
+    return write_new(report, work_path(spark, data_dir, "shop", "attribution"), "dt").select(report.columns)
+
+
 def popular_goods(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` goods reached by the most distinct users."""
     return cf.popular_items(cf.item_preferences(_events(spark, data_dir)), n)

@@ -19,6 +19,7 @@ from sparkrecs.operators import factorization as mf
 from sparkrecs.operators.similarity import (
     block_scores, merge_top_k, similarity_pairs_above, top_k_similar, usable_vectors,
 )
+from sparkrecs.plans.streams import plays_ingest
 from sparkrecs.session import materialize, work_path
 from sparkrecs.sources.schemas import VID_EMBEDDINGS
 from sparkrecs.sources.tables import (
@@ -89,6 +90,12 @@ def eligible_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.eligible_items(_current(spark, data_dir), _t(spark, data_dir, "vid_lists"))
 
 
+def continue_watching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every device's begun videos with the place to go on, latest first, to a new folder."""
+    lists = cat.continue_watching(plays_ingest(spark, data_dir), _t(spark, data_dir, "vid_episodes"), eligible_items(spark, data_dir))
+    return write_new(lists, work_path(spark, data_dir, "videos", "continue"))
+
+
 def episode_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count episode rows per defect; quarantine defective rows, write the clean table."""
     tagged = materialize(cat.episode_reasons(

@@ -61,12 +61,12 @@ def tag_events(stream: DataFrame, key: str, checks: list[tuple[str, Column]]) ->
     return stream.dropDuplicates([key]).withColumn("reason", first_reason(checks))
 
 
-def clean_events(tagged: DataFrame) -> DataFrame:
-    """Valid events with the action normalised and the event day ``dt``."""
+def clean_events(tagged: DataFrame, *more: str) -> DataFrame:
+    """Valid events with the action normalised, the event day ``dt`` and the columns ``more``."""
     return tagged.where(F.col("reason").isNull()).select(
         "event_id", "user_id", "goods_id",
         F.lower(strip_space(F.col("action"))).alias("action"),
-        "qty", "price", "ts", F.date_format("ts", "yyyy-MM-dd").alias("dt"),
+        "qty", "price", "ts", F.date_format("ts", "yyyy-MM-dd").alias("dt"), *more,
     )
 
 

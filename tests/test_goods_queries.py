@@ -13,7 +13,7 @@ CASES = [
     "neighbour_columns", "similarity_join", "first_n_goods", "last_n_goods",
     "goods_features_backfill", "goods_day_changes", "goods_snapshot_validation",
     "goods_current", "goods_categorical_encoding", "goods_similarity_daily",
-    "similar_goods_incremental", "publish_csv", "similar_goods_by_category",
+    "similar_goods_incremental", "publish_csv", "similar_goods_by_category", "goods_history",
 ]
 
 

@@ -11,7 +11,7 @@ CASES = [
     "item_preferences", "item_associations", "item_similarity", "item_similarity_weighted",
     "recommend_items", "popular_goods", "train_test_split", "recall_sizes",
     "recommendation_metrics", "item_cf_recommendations",
-    "shop_recommendations_publish", "category_conversion_daily",
+    "shop_recommendations_publish", "category_conversion_daily", "purchase_attribution",
 ]
 
 
