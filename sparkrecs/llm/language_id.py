@@ -96,8 +96,8 @@ def _subword_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 found = [f[: max(0, len(data) - n)] for n, f in enumerate(subwords(data), start=1)]
                 some, many = np.unique(np.concatenate(found), return_counts=True)
                 ids.append(some.astype(np.uint16).tobytes())
-                counts.append(many.astype(np.uint32).tobytes())
-                runs.append(np.bincount(found[2], minlength=1 << BUCKET_BITS)[some].astype(np.uint32).tobytes())
+                counts.append(np.minimum(many, 65535).astype(np.uint16).tobytes())
+                runs.append(np.minimum(np.bincount(found[2], minlength=1 << BUCKET_BITS)[some], 65535).astype(np.uint16).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label").slice(row, end - row), *(pa.array(x, pa.binary()) for x in (ids, counts, runs))],
                 ["label", "ids", "counts", "runs"],
@@ -113,8 +113,8 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 1) -> Lan
     labelled = docs.select(F.col("doc_id"), F.col("lang").alias("label"), "text").where("lang is not null and text is not null")
     chosen = labelled_sample(labelled.select("doc_id", "label", "text"), sample_rows, even=True)
     found = chosen.select("label", "text").mapInArrow(_subword_counts, "label string, ids binary, counts binary, runs binary")
-    rows = [(r.label, np.frombuffer(r.ids, np.uint16), np.frombuffer(r.counts, np.uint32), np.frombuffer(r.runs, np.uint32))
-            for r in found.collect()]
+    rows = [(label.as_py(), *(np.frombuffer(x.as_buffer(), np.uint16) for x in numbers))
+            for label, *numbers in zip(*found.toArrow().columns)]
     languages = sorted({r[0] for r in rows}) or [UNKNOWN]
     rows = [(languages.index(label), ids.astype(np.int64), counts / counts.sum(), runs) for label, ids, counts, runs in rows if len(ids)]
     rng = np.random.default_rng(seed)
