@@ -149,7 +149,7 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 1) -> Lan
         right = np.cumsum((chances.argmax(1) == labels)[order]) / np.arange(1, len(order) + 1)
         wrong = np.flatnonzero(right <= 0.5)
         model.least = float(min(0.5, chances.max(1)[order][wrong[-1]] + 1e-9)) if len(wrong) else 0.0
-        shares = np.array([_smooth(model.known[:, ids] @ runs, runs.sum()) for _, ids, _, runs in held])
+        shares = np.array([_smooth(model.known[:, ids] @ runs.astype(np.float64), runs.sum()) for _, ids, _, runs in held])
         own = np.quantile(shares[np.arange(len(labels)), labels], 0.005)
         shares[np.arange(len(labels)), labels] = 0
         model.least_known = float(min(own, (own + np.quantile(shares.max(1), 0.95)) / 2))
