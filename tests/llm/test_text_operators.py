@@ -13,6 +13,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -153,6 +154,38 @@ def test_likelihoods_follow_the_counts(spark):
         assert got[i].base_score == pytest.approx(sum(log10((counts[t] + 1) / (8 + 4 + 1)) for t in tokens)) and got[i].score < 0
 
 
+def test_likelihoods_of_all_next_words_add_up_to_one(spark):
+    names = [f"{'abcdefgh'[i % 8]}{i}" for i in range(8000)]  # more words than have vectors of their own
+    train = docs(spark, [(i, " the ".join(names[i::50])) for i in range(50)])
+    texts = [f"the {w}" for w in [*names, "the"]]
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs(spark, enumerate(texts)), train).collect()}
+    counts = language_model.count_words(train).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    own = language_model.VECTORS - language_model.SHARED
+    frequent = np.sort(counts.word.to_numpy(np.int64)[:own].view(np.uint64))
+    model = language_model.fit_vectors(language_model.count_pairs(train, frequent))
+    contexts, vectors, starts, _ = language_model.word_pairs(pa.array(texts, pa.large_string()), frequent)
+    logs = model.log_chances(contexts, vectors)  # gives the first word and the end, whose share of the score is taken off
+    after = sum(10 ** (score[i] - logs[s] - logs[s + 2]) for i, s in enumerate(starts[:-1]))
+    every = 10 ** model.log_chances(np.full(language_model.VECTORS, contexts[1]), np.arange(language_model.VECTORS))
+    room = np.ones(language_model.SHARED)  # one unknown word in each group, next to the rare ones
+    rare = counts[own:]
+    np.add.at(room, rare.bucket.to_numpy(), rare.n.to_numpy() + 1)
+    assert len(rare) > 800 and after + every[0] + (every[1 : len(room)] / room[1:]).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_groups_of_rare_words_do_not_depend_on_the_next_text():
+    alone = language_model.word_buckets(pa.array(["a", "be"], pa.large_string()))
+    assert (language_model.word_buckets(pa.array(["x a", "be", "c"], pa.large_string()))[1:3] == alone).all()
+
+
+def test_likelihoods_use_the_words_before(spark):
+    def texts(numbers):  # two made-up languages with words of their own
+        return docs(spark, [(i, " ".join(f"{'xy'[i % 2]}{random.Random(i * 999 + k).randint(1, 40)}" for k in range(60))) for i in numbers])
+
+    rows = language_model.score_texts(texts(range(900, 920)), texts(range(300))).collect()
+    assert sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows) > 0.2  # at most log10(2) = 0.30
+
+
 def test_classifiers_learn_and_handle_odd_texts(spark):
     rows = [(i, made_up(i, 40, "abcd" if i % 2 else "wxyz"), "one" if i % 2 else "two") for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
