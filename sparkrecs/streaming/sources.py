@@ -14,18 +14,16 @@ from sparkrecs.sources.schemas import SCHEMAS
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read raw table ``name`` (files ``<name>*.parquet`` in ``data_dir``) as a stream.
+    """Read raw table ``name`` (``<name>*.parquet`` in ``data_dir``) as a stream.
 
-    The schema is declared, never inferred, so a malformed new file cannot
-    change the stream's types.
+    Each match is a file or, as Spark writes tables, a folder of files. The
+    schema is declared, never inferred, so a malformed new file cannot change
+    the stream's types.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def run_until_caught_up(*queries) -> None:

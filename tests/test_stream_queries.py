@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sparkrecs.plans import reference_sql, streams
+from sparkrecs.plans import reference_sql, shop, streams, videos
 from tests.oracle import assert_same
 
 CASES = [
@@ -86,3 +86,22 @@ def test_hourly_counts_exact_with_one_hot_goods(spark, scratch):
     got = sorted(tuple(r) for r in streams.stream_goods_hourly(spark, folder).collect())
     hot_users = len({e % 50 + 1 for e in range(1, 301) if e % 7 != 0})
     assert got == [(1, hour, 300, hot_users), (2, hour, 3, 2), (3, hour + dt.timedelta(hours=10), 1, 1)]
+
+
+@pytest.mark.parametrize("name", ["category_conversion_daily"])
+def test_reads_tables_kept_as_folders_of_files(spark, sf0001, scratch, name):
+    """A table written by Spark is a folder of part files; its rows count like those of a single file."""
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    data = tempfile.mkdtemp(prefix="folders-", dir=scratch)
+    for file in os.listdir(sf0001):
+        rows, folder = pq.read_table(os.path.join(sf0001, file)), os.path.join(data, file)
+        os.makedirs(folder)
+        half = -(-rows.num_rows // 2)
+        for part in range(2):
+            pq.write_table(rows.slice(part * half, half), os.path.join(folder, f"part-{part}.parquet"))
+    job = next(getattr(m, name) for m in (streams, shop, videos) if hasattr(m, name))
+    assert_same(job(spark, data), reference_sql.load(name), sf0001)
