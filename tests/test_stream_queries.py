@@ -88,7 +88,12 @@ def test_hourly_counts_exact_with_one_hot_goods(spark, scratch):
     assert got == [(1, hour, 300, hot_users), (2, hour, 3, 2), (3, hour + dt.timedelta(hours=10), 1, 1)]
 
 
-@pytest.mark.parametrize("name", ["category_conversion_daily", "continue_watching", "events_ingest"])
+@pytest.mark.parametrize("name", [
+    "category_conversion_daily",
+    "continue_watching",
+    "events_ingest",
+    "plays_ingest",
+])
 def test_reads_tables_kept_as_folders_of_files(spark, sf0001, scratch, name):
     """A table written by Spark is a folder of part files; its rows count like those of a single file."""
     import os
