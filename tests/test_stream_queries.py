@@ -94,6 +94,7 @@ def test_hourly_counts_exact_with_one_hot_goods(spark, scratch):
     "events_ingest",
     "plays_ingest",
     "stream_item_preferences",
+    "stream_play_sessions",
 ])
 def test_reads_tables_kept_as_folders_of_files(spark, sf0001, scratch, name):
     """A table written by Spark is a folder of part files; its rows count like those of a single file."""
