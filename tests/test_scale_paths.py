@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from sparkrecs.operators import cells
 from sparkrecs.operators.collaborative import item_similarity, recommend_items
-from sparkrecs.operators.similarity import top_k_similar
+from sparkrecs.operators.goods import incremental_neighbours
+from sparkrecs.operators.similarity import block_scores, merge_top_k, top_k_similar
 from sparkrecs.sources.tables import write_table
 from sparkrecs.streaming.change_log import ChangeLog
 
@@ -115,3 +116,27 @@ def test_change_log_keeps_the_latest_rows_in_few_folders(spark, tmp_path):
     assert len(os.listdir(path)) <= 14
     os.remove(f"{path}/{table.live()[-1][0]}/_SUCCESS")  # an unfinished batch doesn't count
     assert len(table.read().collect()) in (len(expected), len(expected) - 1)
+
+
+@pytest.fixture()
+def many_tasks(spark):
+    """Each shuffle partition is a task of its own, as with large inputs."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def _nearest(left, right, k, seen=()):
+    cosine = lambda a, b: np.dot(a, b) / np.sqrt(np.dot(a, a) * np.dot(b, b))
+    return sorted(
+        (a, rank + 1, b) for a, v in left
+        for rank, (_, b) in enumerate(sorted((-round(cosine(v, w), 12), b) for b, w in right if b != a and (a, b) not in seen)[:k])
+    )
+
+
+def test_blocks_of_two_inputs_meet_in_one_task(spark, many_tasks):
+    rng = np.random.default_rng(5)
+    left, right = ([(f"v{i}", rng.normal(size=4).tolist()) for i in range(at, at + 90)] for at in (0, 60))
+    a, b = (spark.createDataFrame(rows, "id string, v array<double>") for rows in (left, right))
+    found = merge_top_k(block_scores(a, b, left_id="id", right_id="id", left_vec="v", right_vec="v", exclude_self=True, block_rows=20), 3)
+    assert sorted((r.lid, r["rank"], r.rid) for r in found.collect()) == _nearest(left, right, 3)
