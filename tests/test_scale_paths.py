@@ -140,3 +140,13 @@ def test_blocks_of_two_inputs_meet_in_one_task(spark, many_tasks):
     a, b = (spark.createDataFrame(rows, "id string, v array<double>") for rows in (left, right))
     found = merge_top_k(block_scores(a, b, left_id="id", right_id="id", left_vec="v", right_vec="v", exclude_self=True, block_rows=20), 3)
     assert sorted((r.lid, r["rank"], r.rid) for r in found.collect()) == _nearest(left, right, 3)
+
+
+def test_blocks_leave_out_the_pairs_seen(spark, many_tasks):
+    rng = np.random.default_rng(6)
+    left, right = ([(f"v{i}", rng.normal(size=4).tolist()) for i in range(at, at + 90)] for at in (0, 200))
+    pairs = {(a, b) for a, _ in left for b, _ in right if rng.random() < 0.3}
+    a, b = (spark.createDataFrame(rows, "id string, v array<double>") for rows in (left, right))
+    seen = spark.createDataFrame(sorted(pairs), "id string, other string")
+    found = merge_top_k(block_scores(a, b, left_id="id", right_id="id", left_vec="v", right_vec="v", seen=seen, block_rows=20), 3)
+    assert sorted((r.lid, r["rank"], r.rid) for r in found.collect()) == _nearest(left, right, 3, pairs)
