@@ -150,3 +150,13 @@ def test_blocks_leave_out_the_pairs_seen(spark, many_tasks):
     seen = spark.createDataFrame(sorted(pairs), "id string, other string")
     found = merge_top_k(block_scores(a, b, left_id="id", right_id="id", left_vec="v", right_vec="v", seen=seen, block_rows=20), 3)
     assert sorted((r.lid, r["rank"], r.rid) for r in found.collect()) == _nearest(left, right, 3, pairs)
+
+
+def test_lists_found_by_cells_can_be_updated(spark):
+    rng = np.random.default_rng(7)
+    before = [(i, rng.normal(size=3).tolist()) for i in range(80)]
+    after = before[5:70] + [(i, rng.normal(size=3).tolist()) for i in range(70, 90)]
+    old, new = (spark.createDataFrame(rows, "id long, v array<double>") for rows in (before, after))
+    updated = incremental_neighbours(old, new, cells.nearest_neighbours(old, "id", "v", skip_above=10))
+    lists = lambda df: sorted((r.lid, r["rank"], r.rid) for r in df.collect())
+    assert lists(updated) == lists(top_k_similar(new, "id", "v"))
