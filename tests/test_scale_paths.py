@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrecs.operators import cells
+from sparkrecs.operators import cells, collaborative
 from sparkrecs.operators.collaborative import item_similarity, recommend_items
 from sparkrecs.operators.goods import incremental_neighbours
 from sparkrecs.operators.similarity import block_scores, merge_top_k, top_k_similar
@@ -160,3 +160,22 @@ def test_lists_found_by_cells_can_be_updated(spark):
     updated = incremental_neighbours(old, new, cells.nearest_neighbours(old, "id", "v", skip_above=10))
     lists = lambda df: sorted((r.lid, r["rank"], r.rid) for r in df.collect())
     assert lists(updated) == lists(top_k_similar(new, "id", "v"))
+
+
+def test_scores_stay_in_the_task_that_adds_them_up(spark, many_tasks):
+    """Each block of items passes on the best few of every user, the right ones, however many it scores."""
+    rng = random.Random(8)
+    prefs = sorted({(u, rng.randrange(60), float(rng.randrange(1, 4))) for u in range(40) for _ in range(5)})
+    sims = [(i, j, rng.randrange(1, 9) / 8) for i in range(60) for j in range(60) if i != j and rng.random() < 0.7]
+    p = spark.createDataFrame(prefs, "u long, i long, pref double")
+    s = spark.createDataFrame(sims, "i long, j long, similar double")
+    found = collaborative._best_per_block(p, s, len(sims), 3, 9, block_rows=50).collect()
+    blocks = -(-len(sims) // 50)
+    assert len(found) <= 40 * 3 * blocks
+    score, own = {}, {(u, i) for u, i, _ in prefs}
+    for u, i, pref in prefs:
+        for a, j, similar in sims:
+            if a == i and (u, j) not in own:
+                score[u, j] = score.get((u, j), 0) + pref * similar
+    best = lambda rows: {u: sorted((-round(s, 9), j) for (v, j), s in rows.items() if v == u)[:3] for u in range(40)}
+    assert best({(r.u, r.j): r.score for r in found}) == best(score)
