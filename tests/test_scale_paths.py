@@ -179,3 +179,10 @@ def test_scores_stay_in_the_task_that_adds_them_up(spark, many_tasks):
                 score[u, j] = score.get((u, j), 0) + pref * similar
     best = lambda rows: {u: sorted((-round(s, 9), j) for (v, j), s in rows.items() if v == u)[:3] for u in range(40)}
     assert best({(r.u, r.j): r.score for r in found}) == best(score)
+
+
+def test_scores_equal_after_rounding_rank_by_id(spark):
+    """Neighbours whose cosines differ by less than the rounding are ordered by id, at the cut too."""
+    rows = [("a", [1.0, 0.0])] + [(name, [1.0, 1.0 + i * 1e-14]) for i, name in enumerate("edcb")]
+    found = top_k_similar(spark.createDataFrame(rows, "id string, v array<double>"), "id", "v", 2, include_self=False)
+    assert sorted((r["rank"], r.rid) for r in found.collect() if r.lid == "a") == [(1, "b"), (2, "c")]
