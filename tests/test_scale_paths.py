@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkrecs.operators import cells, collaborative
 from sparkrecs.operators.collaborative import item_similarity, recommend_items
+from sparkrecs.operators.cooccurrence import pair_sums
 from sparkrecs.operators.goods import incremental_neighbours
 from sparkrecs.operators.similarity import block_scores, merge_top_k, top_k_similar
 from sparkrecs.sources.tables import write_table
@@ -186,3 +187,29 @@ def test_scores_equal_after_rounding_rank_by_id(spark):
     rows = [("a", [1.0, 0.0])] + [(name, [1.0, 1.0 + i * 1e-14]) for i, name in enumerate("edcb")]
     found = top_k_similar(spark.createDataFrame(rows, "id string, v array<double>"), "id", "v", 2, include_self=False)
     assert sorted((r["rank"], r.rid) for r in found.collect() if r.lid == "a") == [(1, "b"), (2, "c")]
+
+
+def test_pairs_are_added_up_across_blocks_and_slices(spark):
+    rng = random.Random(7)
+    rows = {(f"u{rng.randrange(40)}", f"i{rng.randrange(30)}"): float(rng.randrange(1, 5)) for _ in range(400)}
+    rows |= {("all", f"i{i}"): 1.0 for i in range(30)} | {("alone", "rare"): 2.0}
+    prefs = spark.createDataFrame([(*key, w) for key, w in rows.items()] + [(None, "i1", 1.0), ("u1", None, 1.0)], "u string, i string, pref double")
+    squares, expected = {}, {}
+    for (_, i), w in rows.items():
+        squares[i] = squares.get(i, 0) + w * w
+    for (u, i), w in rows.items():
+        for (v, j), x in rows.items():
+            if u == v and i != j:
+                expected[i, j] = expected.get((i, j), 0) + w * x
+    for block_rows, slice_pairs in ((10**6, 10**6), (100, 10**6), (60, 7)):
+        found = pair_sums(prefs, "u", "i", "pref", block_rows=block_rows, slice_pairs=slice_pairs).collect()
+        assert len(found) == len(expected) / 2
+        assert {k: r.total for r in found for k in ((r.i, r.j), (r.j, r.i))} == expected
+        assert all((r.ni, r.nj) == (squares[r.i], squares[r.j]) for r in found)
+        cosine = lambda total, i, j: round(total / (squares[i] ** 0.5 * squares[j] ** 0.5), 12)
+        best = {}
+        for r in pair_sums(prefs, "u", "i", "pref", k=2, block_rows=block_rows, slice_pairs=slice_pairs).collect():
+            best.setdefault(r.i, []).append((-cosine(r.total, r.i, r.j), r.j))
+        for i in {i for i, _ in expected}:
+            every = sorted((-cosine(d, i, j), j) for (a, j), d in expected.items() if a == i)
+            assert sorted(best[i])[:2] == every[:2]
