@@ -213,3 +213,10 @@ def test_pairs_are_added_up_across_blocks_and_slices(spark):
         for i in {i for i, _ in expected}:
             every = sorted((-cosine(d, i, j), j) for (a, j), d in expected.items() if a == i)
             assert sorted(best[i])[:2] == every[:2]
+
+
+def test_pairs_of_items_are_not_shuffled(spark):
+    prefs = spark.createDataFrame([(u, i, 1.0) for u in range(5) for i in range(8)], "user_id long, goods_id long, pref double")
+    plan = item_similarity(prefs)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("FlatMapGroupsInPandas")]
+    assert "Exchange" not in above and "Join" not in above
