@@ -217,6 +217,7 @@ def test_pairs_are_added_up_across_blocks_and_slices(spark):
 
 def test_pairs_of_items_are_not_shuffled(spark):
     prefs = spark.createDataFrame([(u, i, 1.0) for u in range(5) for i in range(8)], "user_id long, goods_id long, pref double")
-    plan = item_similarity(prefs)._jdf.queryExecution().executedPlan().toString()
-    above = plan[:plan.index("FlatMapGroupsInPandas")]
-    assert "Exchange" not in above and "Join" not in above
+    for weighted in (False, True):
+        plan = item_similarity(prefs, weighted=weighted)._jdf.queryExecution().executedPlan().toString()
+        above = plan[:plan.index("FlatMapGroupsInPandas")]
+        assert "Exchange" not in above and "Join" not in above
