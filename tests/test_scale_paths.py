@@ -7,14 +7,15 @@ import random
 import threading
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrecs.operators import cells, collaborative
+from sparkrecs.operators import cells, collaborative, similarity
 from sparkrecs.operators.collaborative import item_similarity, recommend_items
 from sparkrecs.operators.cooccurrence import pair_sums
 from sparkrecs.operators.goods import incremental_neighbours
-from sparkrecs.operators.similarity import block_scores, merge_top_k, top_k_similar
+from sparkrecs.operators.similarity import block_scores, merge_top_k, similarity_pairs_above, top_k_similar
 from sparkrecs.sources.tables import write_table
 from sparkrecs.streaming.change_log import ChangeLog
 
@@ -221,3 +222,19 @@ def test_pairs_of_items_are_not_shuffled(spark):
         plan = item_similarity(prefs, weighted=weighted)._jdf.queryExecution().executedPlan().toString()
         above = plan[:plan.index("FlatMapGroupsInPandas")]
         assert "Exchange" not in above and "Join" not in above
+
+
+def test_near_pairs_come_in_bounded_slices_alike_in_both_directions(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vecs = np.repeat(rng.normal(size=(30, 6)), 4, axis=0) * rng.uniform(0.01, 100, size=(120, 1)) + rng.normal(size=(120, 6)) * 0.05
+    length = np.sqrt((vecs * vecs).sum(1))
+    near = np.round(vecs @ vecs.T / np.outer(length, length), 12) >= 0.9
+    expected = {(f"v{i}", f"v{j}") for i, j in zip(*np.nonzero(near)) if i != j}
+    frame = spark.createDataFrame([(f"v{i}", v.tolist()) for i, v in enumerate(vecs)], "id string, v array<double>")
+    for block_rows in (None, 25):
+        found = {(r.lid, r.rid): r.score for r in similarity_pairs_above(frame, "id", "v", 0.9, block_rows=block_rows).collect()}
+        assert set(found) == expected and all(found[j, i] == score for (i, j), score in found.items())
+    monkeypatch.setattr(similarity, "SLICE_SCORES", 1200)
+    block = pd.DataFrame({"id": np.arange(120), "v": list(vecs), "blk": 0, "bx": 0, "by": 0})
+    slices = list(similarity._near_pairs(0.9, True, 12)(iter([block[:50], block[50:]])))
+    assert len(slices) == 12 and sum(map(len, slices)) == len(expected)
