@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrecs.operators import cells, collaborative, similarity
+from sparkrecs.operators import cells, collaborative, embeddings, similarity
 from sparkrecs.operators.collaborative import item_similarity, recommend_items
 from sparkrecs.operators.cooccurrence import pair_sums
 from sparkrecs.operators.goods import incremental_neighbours
@@ -70,6 +70,24 @@ def test_nearest_of_ten_thousand_centres(spark):
     assert got[300].cluster is None and got[300].sq_distance is None
 
 
+def test_index_of_a_large_catalogue_has_no_more_cells(spark, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def fit(df, k, **_):
+        fitted.append((df.count(), k))
+        raise Fitted
+
+    fitted = []
+    monkeypatch.setattr(embeddings, "kmeans_fit", fit)
+    for n in (100, 30_000, 60_000):
+        vectors = spark.range(n).select(F.col("id").alias("vid"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+        with pytest.raises(Fitted):
+            embeddings.approx_neighbours(vectors)
+    assert [rows for rows, _ in fitted] == [100, 30_000, 60_000]
+    assert fitted[0][1] == 10 and fitted[1][1] == fitted[2][1]
+
+
 def test_published_table_is_there_at_all_times(spark):
     write_table(spark.range(5), "recs.polled")
     counts, errors, done = set(), [], threading.Event()
